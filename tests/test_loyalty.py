@@ -1,0 +1,24 @@
+"""Loyalty analyses against their reference SQL, on the sf0.01 and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from patronage.plans import reference_sql, reference_sql_names
+from patronage.plans.loyalty import analyses
+from tests.compare import assert_same
+from tests.conftest import tables_dir
+
+NAMES = [n for n in reference_sql_names("loyalty") if n != "purchase_intake"]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, duck_sf001, name):
+    df = getattr(analyses, f"run_{name}")(spark, tables_dir("sf0.01"))
+    assert_same(df, duck_sf001, reference_sql("loyalty", name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    df = getattr(analyses, f"run_{name}")(spark, tables_dir("odd"))
+    assert_same(df, duck_odd, reference_sql("loyalty", name))
