@@ -481,3 +481,8 @@ def run_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_member_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_spend_by_month(*_read(spark, tables_dir, "purchases", "menu", "members"))
+
+
+def run_purchase_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per intake reason, without writing the clean and quarantine tables."""
+    return intake_counts(label_purchases(*_read(spark, tables_dir, "purchases", "menu")))

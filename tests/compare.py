@@ -11,11 +11,11 @@ def norm_value(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -25,9 +25,25 @@ def norm_value(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        return (False, "float", f"{x:.4f}")
+    return (x is None, str(type(x)), str(x))
+
+
 def norm_rows(rows) -> list[tuple]:
     out = [tuple(norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -45,4 +61,4 @@ def assert_same(df, con, sql: str) -> None:
     got = spark_rows(df)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
     for a, b in zip(got, expected):
-        assert a == b, f"row {a} != {b}"
+        assert same_row(a, b), f"row {a} != {b}"
