@@ -15,12 +15,16 @@ from importlib import resources
 AREAS = ("loyalty", "orders", "delivery", "subscriptions")
 
 
+def _package(area: str) -> str:
+    return "patronage.streaming" if area == "streaming" else f"patronage.plans.{area}"
+
+
 def reference_sql(area: str, name: str) -> str:
-    """The reference SQL text of analysis ``name`` in business area ``area``."""
-    return resources.files(f"patronage.plans.{area}").joinpath(f"{name}.sql").read_text("utf-8")
+    """The reference SQL text of ``name`` in business area ``area`` (or ``'streaming'``)."""
+    return resources.files(_package(area)).joinpath(f"{name}.sql").read_text("utf-8")
 
 
 def reference_sql_names(area: str) -> list[str]:
-    """Names of the analyses in ``area`` that have reference SQL."""
-    folder = resources.files(f"patronage.plans.{area}")
+    """Names in ``area`` that have reference SQL."""
+    folder = resources.files(_package(area))
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -486,3 +486,20 @@ def run_member_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_purchase_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per intake reason, without writing the clean and quarantine tables."""
     return intake_counts(label_purchases(*_read(spark, tables_dir, "purchases", "menu")))
+
+
+def approx_daily_distinct_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct buyers per dated purchase day (HyperLogLog++, error ``rsd``).
+
+    Each day's sketch is a fixed-size register array merged map-side, so a day
+    with very many buyers costs no more memory than a quiet one.
+    """
+    return (
+        purchases.where(F.col("order_date").isNotNull())
+        .groupBy("order_date")
+        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
+    )
+
+
+def run_approx_daily_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_daily_distinct_buyers(*_read(spark, tables_dir, "purchases"))

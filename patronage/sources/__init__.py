@@ -1,17 +1,19 @@
 """Input schemas, checked table reads and result sinks."""
 
 from patronage.sources.schemas import TABLES
-from patronage.sources.sinks import job_dir, shared_dir, write_table
-from patronage.sources.tables import SchemaMismatch, check_schema, read_table, read_tables, table_path
+from patronage.sources.sinks import job_dir, shared_dir, write_results, write_table
+from patronage.sources.tables import SchemaMismatch, check_schema, read_stream, read_table, read_tables, table_path
 
 __all__ = [
     "TABLES",
     "SchemaMismatch",
     "check_schema",
     "job_dir",
+    "read_stream",
     "read_table",
     "read_tables",
     "shared_dir",
     "table_path",
+    "write_results",
     "write_table",
 ]

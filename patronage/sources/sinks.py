@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, order_by: list[Column] | None = None) -> str:
@@ -30,9 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     Raises if the session has none; callers that run locally (tests, examples)
     set one first.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -48,3 +51,24 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "patronage", job, key)
+
+
+def write_results(
+    spark: SparkSession, results: Sequence[tuple[str, DataFrame]], output_dir: str
+) -> DataFrame:
+    """Write each named result to ``output_dir/<name>``; return ``analysis, rows``.
+
+    Sorted results keep their order in the written part files.  The returned
+    row counts are read back from the written tables (Parquet footers), so
+    they describe what was stored.
+    """
+    summaries = []
+    for name, df in results:
+        path = os.path.join(output_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        summaries.append(
+            spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
+                F.lit(name).alias("analysis"), "rows"
+            )
+        )
+    return reduce(DataFrame.unionByName, summaries)

@@ -50,6 +50,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return raw.select(*[f.name for f in declared.fields])
 
 
+def read_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Read one input table as a stream of its files, in file order.
+
+    The table may be a folder of Parquet files or a single Parquet file; a
+    single file is streamed from its folder through a file-name filter.  New
+    files added later arrive in later micro-batches.
+    """
+    declared = TABLES[name]
+    path = table_path(tables_dir, name)
+    batch = spark.read.parquet(path)
+    check_schema(name, batch.schema, declared)
+    files = batch.inputFiles()
+    base = os.path.basename(path.rstrip("/"))
+    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", max_files_per_trigger)
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + base):
+        return reader.option("pathGlobFilter", base).parquet(os.path.dirname(path.rstrip("/")))
+    return reader.parquet(path)
+
+
 def read_tables(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> list[DataFrame]:
     """Read several input tables, in the order given."""
     return [read_table(spark, tables_dir, n) for n in names]
