@@ -6,8 +6,10 @@ from patronage.operators.lags import mean_pair_lag, pair_lag_bands, pair_lag_tot
 from patronage.operators.ranking import first_per_key, nth_per_key, top_k
 from patronage.operators.relative import events_relative_to
 from patronage.operators.shares import distinct_count, with_share
+from patronage.operators.sketches import approx_distinct
 
 __all__ = [
+    "approx_distinct",
     "distinct_count",
     "distinct_events",
     "events_relative_to",

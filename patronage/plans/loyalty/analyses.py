@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import money, month_range, month_start
-from patronage.operators import events_relative_to, first_per_key, top_k
+from patronage.operators import approx_distinct, events_relative_to, first_per_key, top_k
 from patronage.sources import read_tables
 
 BONUS_ITEM = "Crème brûlée tart"
@@ -488,17 +488,17 @@ def run_purchase_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake_counts(label_purchases(*_read(spark, tables_dir, "purchases", "menu")))
 
 
-def approx_daily_distinct_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per dated purchase day (HyperLogLog++, error ``rsd``).
+def approx_daily_distinct_buyers(
+    purchases: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct buyers per dated purchase day.
 
-    Each day's sketch is a fixed-size register array merged map-side, so a day
-    with very many buyers costs no more memory than a quiet one.
+    Each day's HyperLogLog++ sketch is a fixed-size register array merged
+    map-side, so a day with very many buyers costs no more memory than a
+    quiet one; days with fewer than ``exact_below`` buyers are counted exactly.
     """
-    return (
-        purchases.where(F.col("order_date").isNotNull())
-        .groupBy("order_date")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
-    )
+    dated = purchases.where(F.col("order_date").isNotNull())
+    return approx_distinct(dated, ["order_date"], "customer_id", "buyers", rsd, exact_below)
 
 
 def run_approx_daily_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:

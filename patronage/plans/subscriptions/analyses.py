@@ -31,6 +31,7 @@ from patronage.functions import (
     year_range,
 )
 from patronage.operators import (
+    approx_distinct,
     distinct_count,
     distinct_events,
     followed_by,
@@ -433,11 +434,14 @@ def journey_descriptions(
     )
 
 
-def approx_total_customers(subscriptions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct subscribers (HyperLogLog++, relative error ``rsd``)."""
-    return subscriptions.agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("no_of_customers")
-    )
+def approx_total_customers(
+    subscriptions: DataFrame, rsd: float = 0.008, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct subscribers (HyperLogLog++, relative error about ``rsd``).
+
+    Below ``exact_below`` subscribers the count is exact.
+    """
+    return approx_distinct(subscriptions, [], "customer_id", "no_of_customers", rsd, exact_below)
 
 
 # Runners: read the inputs from a tables folder and run one analysis.

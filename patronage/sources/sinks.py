@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,21 +55,32 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def write_results(
-    spark: SparkSession, results: Sequence[tuple[str, DataFrame]], output_dir: str
+    spark: SparkSession,
+    results: Sequence[tuple[str, DataFrame]],
+    output_dir: str,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Write each named result to ``output_dir/<name>``; return ``analysis, rows``.
 
-    Sorted results keep their order in the written part files.  The returned
-    row counts are read back from the written tables (Parquet footers), so
-    they describe what was stored.
+    The writes are independent Spark jobs, submitted from a few threads at
+    once so that small jobs share the cluster instead of queueing behind each
+    other.  Sorted results keep their order in the written part files.  The
+    returned row counts are read back from the written tables, so they
+    describe what was stored.
     """
-    summaries = []
-    for name, df in results:
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
         path = os.path.join(output_dir, name)
         df.write.mode("overwrite").parquet(path)
-        summaries.append(
-            spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
-                F.lit(name).alias("analysis"), "rows"
-            )
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        paths = list(pool.map(write, results))
+    summaries = [
+        spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("analysis"), "rows"
         )
+        for (name, _), path in zip(results, paths)
+    ]
     return reduce(DataFrame.unionByName, summaries)

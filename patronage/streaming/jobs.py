@@ -66,11 +66,17 @@ def run_complete(
 
 
 def _result(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The result table, or an empty one when no batch has produced it yet."""
+    """A snapshot of the result table, or an empty one before the first batch.
+
+    The table is rewritten in place by later batches, so the snapshot is cut
+    off from it with a reliable checkpoint under the shared checkpoint folder;
+    a DataFrame returned here keeps its rows whatever runs next.
+    """
     try:
-        return spark.read.parquet(out)
+        current = spark.read.parquet(out)
     except AnalysisException:  # the table does not exist before the first batch
         return spark.createDataFrame([], schema)
+    return current.checkpoint(eager=True)
 
 
 def streaming_customer_spend(
