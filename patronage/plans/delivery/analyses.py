@@ -286,6 +286,37 @@ def approx_pickup_minutes_quantiles(
     )
 
 
+def speed_by_duration_band(runner_orders: DataFrame, width: int = 10) -> DataFrame:
+    """Deliveries and mean speed per band of delivery duration (``width`` minutes wide).
+
+    Tests whether longer deliveries are slower: one row per band with at least
+    one delivered order whose distance and a positive duration both parse.
+    """
+    rows = runner_rows_once(runner_orders.where(is_delivered("pickup_time"))).select(
+        parse_km("distance").alias("km"), parse_minutes("duration").alias("mins")
+    )
+    start = (F.floor(F.col("mins") / F.lit(width)) * F.lit(width)).cast("bigint")
+    return (
+        rows.where(F.col("km").isNotNull() & (F.col("mins") > 0))
+        .groupBy(start.alias("band_start"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.avg(F.col("km") / F.col("mins")).alias("avg_speed_km_per_min"),
+        )
+        .select(
+            F.concat(
+                F.col("band_start").cast("string"),
+                F.lit("-"),
+                (F.col("band_start") + F.lit(width - 1)).cast("string"),
+            ).alias("duration_band"),
+            "band_start",
+            "deliveries",
+            "avg_speed_km_per_min",
+        )
+        .orderBy("band_start")
+    )
+
+
 # Runners: read the inputs from a tables folder and run one analysis.
 
 
@@ -365,3 +396,7 @@ def run_approx_pickup_minutes_quantiles(spark: SparkSession, tables_dir: str) ->
     return approx_pickup_minutes_quantiles(
         *_read(spark, tables_dir, "customer_orders", "runner_orders")
     )
+
+
+def run_speed_by_duration_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speed_by_duration_band(*_read(spark, tables_dir, "runner_orders"))

@@ -373,6 +373,36 @@ def member_spend_by_month(purchases: DataFrame, menu: DataFrame, members: DataFr
     )
 
 
+def member_join_lag(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Members who bought before joining: first purchase, days until joining, spend before.
+
+    Purchases are collapsed to one row per customer and day before the join to
+    ``members``; ``spend_before_join`` counts priced rows strictly before the
+    join day (null when all their prices are null).
+    """
+    lines = purchases.join(menu.select("product_id", "price"), "product_id", "left")
+    daily = (
+        lines.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("n"), F.sum("price").alias("spent"))
+    )
+    before = events_relative_to(
+        daily, members, "customer_id", "order_date", "join_date", "before", inclusive=False
+    )
+    return before.groupBy("customer_id", "join_date").agg(
+        F.min("order_date").alias("first_purchase"),
+        F.sum("n").alias("purchases_before_join"),
+        money(F.sum("spent")).alias("spend_before_join"),
+    ).select(
+        "customer_id",
+        "first_purchase",
+        "join_date",
+        F.datediff("join_date", "first_purchase").alias("days_to_join"),
+        "purchases_before_join",
+        "spend_before_join",
+    )
+
+
 def label_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every purchase with one intake ``reason``: the first problem found, else 'ok'.
 
@@ -503,3 +533,7 @@ def approx_daily_distinct_buyers(
 
 def run_approx_daily_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_distinct_buyers(*_read(spark, tables_dir, "purchases"))
+
+
+def run_member_join_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_join_lag(*_read(spark, tables_dir, "purchases", "menu", "members"))
