@@ -1,0 +1,53 @@
+"""Joining a large table to a keyed one when a few keys hold much of the large table.
+
+A shuffle join sends every row of a key to one task, so a key holding a third
+of the rows makes one task do a third of the work.  ``skew_split_join``
+counts rows per key first (an aggregation combined map-side) and splits the
+join in two:
+
+* keys holding at least ``hot_fraction`` of all rows -- there can be at most
+  ``1 / hot_fraction`` of them, so their key list and their rows of the keyed
+  table have a proven size bound -- are joined by broadcasting those keyed
+  rows, so their large-table rows never move;
+* every other key takes the ordinary shuffle (or size-chosen broadcast) join.
+
+Row-for-row the result equals ``large.join(keyed, key, how)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, hot_fraction: float) -> DataFrame:
+    """Keys holding at least ``hot_fraction`` of the rows (at most 1 / hot_fraction keys)."""
+    total = df.agg(F.count("*")).scalar()
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") >= total * F.lit(hot_fraction))
+        .select(key)
+    )
+
+
+def skew_split_join(
+    large: DataFrame,
+    keyed: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_fraction: float = 0.001,
+) -> DataFrame:
+    """``large.join(keyed, key, how)`` with hot keys of ``large`` joined by broadcast.
+
+    ``keyed`` must hold at most one row per key for the broadcast side to stay
+    within the bound; ``how`` is ``'inner'`` or ``'left'``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    hot = F.broadcast(hot_keys(large, key, hot_fraction))
+    hot_keyed = F.broadcast(keyed.join(hot, key, "left_semi"))
+    hot_part = large.join(hot, key, "left_semi").join(hot_keyed, key, how)
+    cold_part = large.join(hot, key, "left_anti").join(keyed, key, how)
+    return hot_part.unionByName(cold_part)

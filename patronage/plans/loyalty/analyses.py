@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import money, month_range, month_start
-from patronage.operators import approx_distinct, events_relative_to, first_per_key, top_k
+from patronage.operators import (
+    approx_distinct,
+    events_relative_to,
+    first_per_key,
+    skew_split_join,
+    top_k,
+)
 from patronage.sources import read_tables
 
 BONUS_ITEM = "Crème brûlée tart"
@@ -234,8 +240,10 @@ def promo_points(
 
 
 def _flag_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    # Every purchase row meets `members` here, so hot customer ids (walk-in
+    # sales) are joined by broadcast instead of being shuffled to one task.
     lines = purchases.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
-    flagged = lines.join(members.select("customer_id", "join_date"), "customer_id", "left")
+    flagged = skew_split_join(lines, members.select("customer_id", "join_date"), "customer_id", "left")
     return flagged.select(
         "customer_id",
         "order_date",

@@ -160,3 +160,24 @@ def test_in_force_at_month_ends_matches_brute_force(spark):
         y, m = nxt.year, nxt.month
     assert got == expected
     assert month_index(F.lit(dt.date(2020, 3, 4))) is not None
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from patronage.operators import hot_keys, skew_split_join
+
+    rng = random.Random(3)
+    # One key holds most rows; some keys have no match; one large-side key is null.
+    large = [("hot", i) for i in range(500)] + [(f"k{rng.randint(0, 60)}", i) for i in range(300)]
+    large += [(None, 999)]
+    keyed = [(f"k{i}", i * 10) for i in range(0, 60, 2)] + [("hot", -1), ("unused", 5)]
+    big = spark.createDataFrame(large, "k string, v int")
+    dim = spark.createDataFrame(keyed, "k string, w int")
+    assert [r.k for r in hot_keys(big, "k", 0.1).collect()] == ["hot"]
+
+    def key(r):
+        return tuple(str(x) for x in r)
+
+    for how in ("inner", "left"):
+        got = sorted(skew_split_join(big, dim, "k", how, hot_fraction=0.1).collect(), key=key)
+        expected = sorted(big.join(dim, "k", how).collect(), key=key)
+        assert got == expected
