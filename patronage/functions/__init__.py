@@ -14,6 +14,7 @@ from patronage.functions.text import (
     is_delivered,
     is_pending,
     parse_km,
+    parse_dirty,
     parse_minutes,
     parse_pickup,
     present,
@@ -25,6 +26,7 @@ from patronage.functions.time import (
     minutes_between,
     month_range,
     month_start,
+    time_bucket,
     week_friday_label,
     weekday_name,
     year_range,
@@ -45,6 +47,7 @@ __all__ = [
     "money",
     "month_range",
     "month_start",
+    "parse_dirty",
     "parse_km",
     "parse_minutes",
     "parse_pickup",
@@ -52,6 +55,7 @@ __all__ = [
     "present",
     "ratio_round_half_away",
     "share_percent",
+    "time_bucket",
     "week_friday_label",
     "weekday_name",
     "year_range",

@@ -62,6 +62,27 @@ def delivery_status(pickup_time: ColumnOrName = "pickup_time") -> Column:
     )
 
 
+def parse_dirty(
+    c: ColumnOrName,
+    dtype: str,
+    strip: str | None = None,
+    pattern: str | None = None,
+    strict: bool = False,
+) -> Column:
+    """Read typed-in text as ``dtype`` after removing every match of ``strip``.
+
+    Outer spaces are trimmed.  With ``pattern`` the cleaned text must match it
+    in full, else the value is null.  Unreadable text gives null, unless
+    ``strict`` is set: then the cast raises on it instead.
+    """
+    s = _col(c)
+    if strip is not None:
+        s = F.regexp_replace(s, strip, "")
+    s = F.trim(s)
+    value = s.cast(dtype) if strict else s.try_cast(dtype)
+    return F.when(s.rlike(pattern), value) if pattern is not None else value
+
+
 def parse_pickup(pickup_time: ColumnOrName = "pickup_time") -> Column:
     """Pickup text read as wall-clock ``timestamp_ntz``; anything else is null."""
     c = _col(pickup_time)
@@ -73,8 +94,7 @@ def parse_km(distance: ColumnOrName = "distance") -> Column:
 
     Text that is not a plain number afterwards ('7 KM', 'null') gives null.
     """
-    s = F.trim(F.regexp_replace(_col(distance), "km", ""))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return parse_dirty(distance, "double", strip="km", pattern=DECIMAL_PATTERN)
 
 
 def parse_minutes(duration: ColumnOrName = "duration") -> Column:
@@ -82,5 +102,4 @@ def parse_minutes(duration: ColumnOrName = "duration") -> Column:
 
     '45 Minutes' leaves '45 M' and gives null, as does 'null'.
     """
-    s = F.trim(F.regexp_replace(_col(duration), "[a-z]", ""))
-    return F.when(s.rlike(WHOLE_PATTERN), s.try_cast("bigint"))
+    return parse_dirty(duration, "bigint", strip="[a-z]", pattern=WHOLE_PATTERN)

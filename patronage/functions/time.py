@@ -75,3 +75,28 @@ def month_range(month: str | dt.date) -> tuple[dt.date, dt.date]:
     d = as_date(month).replace(day=1)
     nxt = dt.date(d.year + (d.month // 12), d.month % 12 + 1, 1)
     return d, nxt
+
+
+def time_bucket(t: ColumnOrName, unit: str, anchor: str | dt.date | None = None) -> Column:
+    """Grouping key of a date or timestamp for a unit of time.
+
+    ``'hour'`` (0-23), ``'weekday'`` ('Mon'..'Sun'), ``'week'`` (Monday the
+    week starts on, or with ``anchor`` the first day of the seven-day week
+    aligned to it), ``'week_friday'`` (the Monday-to-Sunday week labelled by
+    its Friday), ``'month'`` and ``'day'``.
+    """
+    if unit == "hour":
+        return F.hour(_col(t))
+    if unit == "weekday":
+        return weekday_name(t)
+    if unit == "week":
+        if anchor is not None:
+            return anchored_week_start(t, anchor)
+        return F.trunc(F.to_date(_col(t)), "week")
+    if unit == "week_friday":
+        return week_friday_label(t)
+    if unit == "month":
+        return month_start(t)
+    if unit == "day":
+        return F.to_date(_col(t))
+    raise ValueError(f"unknown time unit {unit!r}")

@@ -5,13 +5,17 @@ of the rows makes one task do a third of the work.  ``skew_split_join``
 counts rows per key first (an aggregation combined map-side) and splits the
 join in two:
 
-* keys holding at least ``hot_fraction`` of all rows -- there can be at most
-  ``1 / hot_fraction`` of them, so their key list and their rows of the keyed
-  table have a proven size bound -- are joined by broadcasting those keyed
-  rows, so their large-table rows never move;
+* keys holding at least ``hot_fraction`` of the rows of a seeded sample of
+  the large table -- there can be at most ``1 / hot_fraction`` of them, so
+  their key list and their rows of the keyed table have a proven size bound --
+  are joined by broadcasting those keyed rows, so their large-table rows never
+  move;
 * every other key takes the ordinary shuffle (or size-chosen broadcast) join.
 
-Row-for-row the result equals ``large.join(keyed, key, how)``.
+Row-for-row the result equals ``large.join(keyed, key, how)`` whichever keys
+the sample marks hot: the two parts split the keys, they never overlap.
+Finding hot keys on a sample reads the key column once but shuffles only the
+sample's per-key counts.
 """
 
 from __future__ import annotations
@@ -20,11 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, hot_fraction: float) -> DataFrame:
-    """Keys holding at least ``hot_fraction`` of the rows (at most 1 / hot_fraction keys)."""
-    total = df.agg(F.count("*")).scalar()
+def hot_keys(
+    df: DataFrame, key: str, hot_fraction: float, sample_fraction: float | None = None
+) -> DataFrame:
+    """Keys holding at least ``hot_fraction`` of the rows (at most 1 / hot_fraction keys).
+
+    With ``sample_fraction`` the shares are measured on a seeded Bernoulli
+    sample of the rows, which is deterministic for the same input.
+    """
+    rows = df.select(key)
+    if sample_fraction is not None and sample_fraction < 1:
+        rows = rows.sample(fraction=sample_fraction, seed=17)
+    total = rows.agg(F.count("*")).scalar()
     return (
-        df.where(F.col(key).isNotNull())
+        rows.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") >= total * F.lit(hot_fraction))
@@ -38,6 +51,7 @@ def skew_split_join(
     key: str,
     how: str = "inner",
     hot_fraction: float = 0.001,
+    sample_fraction: float | None = 0.01,
 ) -> DataFrame:
     """``large.join(keyed, key, how)`` with hot keys of ``large`` joined by broadcast.
 
@@ -46,7 +60,7 @@ def skew_split_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    hot = F.broadcast(hot_keys(large, key, hot_fraction))
+    hot = F.broadcast(hot_keys(large, key, hot_fraction, sample_fraction))
     hot_keyed = F.broadcast(keyed.join(hot, key, "left_semi"))
     hot_part = large.join(hot, key, "left_semi").join(hot_keyed, key, how)
     cold_part = large.join(hot, key, "left_anti").join(keyed, key, how)

@@ -102,7 +102,7 @@ def pickup_time_by_runner(
     return (
         source.groupBy("runner_id")
         .agg(F.avg(value).alias("avg_time_taken_to_pickup"))
-        .orderBy("avg_time_taken_to_pickup")
+        .orderBy(F.asc_nulls_last("avg_time_taken_to_pickup"))
     )
 
 
@@ -158,7 +158,9 @@ def delivery_speed(runner_orders: DataFrame) -> DataFrame:
         parse_minutes("duration").alias("duration_mins"),
     )
     speed = F.when(F.col("duration_mins") != 0, F.col("distance_km") / F.col("duration_mins"))
-    return rows.withColumn("avg_speed_km_per_min", speed).orderBy("avg_speed_km_per_min")
+    return rows.withColumn("avg_speed_km_per_min", speed).orderBy(
+        F.asc_nulls_last("avg_speed_km_per_min")
+    )
 
 
 def _runner_outcomes(runner_orders: DataFrame) -> DataFrame:

@@ -249,7 +249,7 @@ def days_to_annual_buckets(
                 "avg_days_to_upgrade_to_annual"
             ),
         )
-        .orderBy("avg_days_to_upgrade_to_annual")
+        .orderBy(F.asc_nulls_last("avg_days_to_upgrade_to_annual"))
     )
 
 
