@@ -1,9 +1,9 @@
 """Choosing rows by order: the first row per key, the n-th event, a global top k.
 
-``first_per_key`` is an aggregation, not a window: the minimum of a struct
-(sort key first, carried values after) is combined map-side before the
-shuffle, so a key that holds a third of all rows still sends one partial row
-per input partition instead of all of its rows to one task.
+``first_per_key`` filters ``row_number() == 1``, which Spark plans as a
+window group limit on both sides of the shuffle: each input partition first
+keeps only its best row per key, so a key that holds a third of all rows
+still sends one row per input partition, not all of its rows, to one task.
 """
 
 from __future__ import annotations
@@ -30,14 +30,22 @@ def first_per_key(
 
     ``order`` lists ascending sort expressions (negate a number or a day
     number for descending; put ``c.isNull()`` first for nulls last).  The
-    carried values break any tie that the order leaves, in the order given.
+    carried values break any tie that the order leaves, in the order given,
+    so the choice is deterministic.
     """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [
+    carried = [
         (F.col(v) if isinstance(v, str) else v).alias(name) for name, v in carry.items()
     ]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{name}").alias(name) for name in carry])
+    sort_cols = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    rows = df.select(*keys, *sort_cols, *carried)
+    w = Window.partitionBy(*keys).orderBy(
+        *[F.col(f"_o{i}") for i in range(len(order))], *[F.col(name) for name in carry]
+    )
+    return (
+        rows.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(*keys, *carry)
+    )
 
 
 def nth_per_key(
