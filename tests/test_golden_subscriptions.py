@@ -11,6 +11,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.plans.subscriptions import analyses as s
 from patronage.sources.schemas import PLANS, SUBSCRIPTIONS
@@ -177,3 +178,33 @@ def test_journey_descriptions_cover_whole_history(subs, plans):
     assert text.startswith("Customer 2 started a free trial on 1 January 2020")
     assert text.index("pro monthly") < text.index("annual") < text.index("basic monthly")
     assert text.endswith("on 31 December 2020.")
+
+
+def test_journey_descriptions_match_a_python_rebuild(spark):
+    from patronage.sources import read_table
+    from tests.conftest import tables_dir
+
+    subs_all = read_table(spark, tables_dir("odd"), "subscriptions")
+    plans_all = read_table(spark, tables_dir("odd"), "plans")
+    chosen = [r[0] for r in subs_all.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").limit(5).collect()]
+    got = {r.customer_id: (r.steps, r.description) for r in s.journey_descriptions(subs_all, plans_all, chosen).collect()}
+    names = {r.plan_id: (r.plan_name, r.price) for r in plans_all.collect()}
+    rows = sorted({(r.customer_id, r.start_date, r.plan_id) for r in subs_all.where(F.col("customer_id").isin(chosen)).collect()})
+    expected = {}
+    for cust in chosen:
+        phrases = []
+        for c, day, plan in rows:
+            if c != cust:
+                continue
+            when = f"{day.day} {day.strftime('%B')} {day.year}"
+            if plan == 0:
+                phrases.append(f"started a free trial on {when}")
+            elif plan == 4:
+                phrases.append(f"cancelled on {when}")
+            elif plan not in names:
+                phrases.append(f"moved to an unknown plan ({plan}) on {when}")
+            else:
+                name, price = names[plan]
+                phrases.append(f"moved to {name} at {price:,.2f} on {when}")
+        expected[cust] = (len(phrases), f"Customer {cust} " + ", then ".join(phrases) + ".")
+    assert got == expected
