@@ -319,6 +319,50 @@ def speed_by_duration_band(runner_orders: DataFrame, width: int = 10) -> DataFra
     )
 
 
+def runner_weekly_scorecard(
+    customer_orders: DataFrame, runner_orders: DataFrame, anchor: str | dt.date = WEEK_ANCHOR
+) -> DataFrame:
+    """Per runner and order week (seven days aligned to ``anchor``): outcomes and pickup time.
+
+    An order's week is that of its latest line's order day; orders without
+    lines are left out.  ``avg_pickup_minutes`` averages, over delivered
+    orders with a readable pickup, the minutes from the latest line to pickup
+    (the order's ``time_taken``).  Lines are reduced to one row per order
+    before they meet the runner rows.
+    """
+    latest_line = customer_orders.groupBy("order_id").agg(F.max("order_time").alias("ordered_at"))
+    orders = runner_rows_once(runner_orders).join(latest_line, "order_id").select(
+        "runner_id",
+        anchored_week_start("ordered_at", anchor).alias("week_start"),
+        is_delivered("pickup_time").alias("_delivered"),
+        is_cancelled("pickup_time").alias("_cancelled"),
+        F.when(
+            is_delivered("pickup_time"),
+            minutes_between("ordered_at", parse_pickup("pickup_time")),
+        ).alias("_minutes"),
+    )
+    return (
+        orders.groupBy("runner_id", "week_start")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("_delivered").alias("delivered"),
+            F.count_if("_cancelled").alias("cancelled"),
+            F.avg("_minutes").alias("avg_pickup_minutes"),
+        )
+        .select(
+            "runner_id",
+            "week_start",
+            "orders",
+            "delivered",
+            "cancelled",
+            share_percent(F.col("delivered"), F.col("delivered") + F.col("cancelled")).alias(
+                "success_pct"
+            ),
+            "avg_pickup_minutes",
+        )
+    )
+
+
 # Runners: read the inputs from a tables folder and run one analysis.
 
 
@@ -402,3 +446,7 @@ def run_approx_pickup_minutes_quantiles(spark: SparkSession, tables_dir: str) ->
 
 def run_speed_by_duration_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_by_duration_band(*_read(spark, tables_dir, "runner_orders"))
+
+
+def run_runner_weekly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runner_weekly_scorecard(*_read(spark, tables_dir, "customer_orders", "runner_orders"))
