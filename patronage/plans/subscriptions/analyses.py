@@ -289,9 +289,15 @@ def plan_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 def monthly_plan_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Subscribers per known plan in force at every month end of the data's span."""
-    bounds = subscriptions.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi"))
-    first_month = bounds.select(month_index(F.col("lo"))).scalar()
-    last_month = bounds.select(month_index(F.col("hi"))).scalar()
+    # One scalar subquery yields both month bounds, so the bounds scan runs once.
+    bounds = subscriptions.agg(
+        F.struct(
+            month_index(F.min("start_date")).alias("first"),
+            month_index(F.max("start_date")).alias("last"),
+        )
+    ).scalar()
+    first_month = bounds.getField("first")
+    last_month = bounds.getField("last")
     in_force = in_force_at_month_ends(
         _periods(subscriptions), "plan_id", "start_date", "end_date", first_month, last_month
     )
