@@ -50,6 +50,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return raw.select(*[f.name for f in declared.fields])
 
 
+def _single_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.parquet(path).inputFiles()
+    base = os.path.basename(path.rstrip("/"))
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + base)
+
+
+def file_fingerprint(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Size and modification time of a single-file table; empty for a folder of files.
+
+    A folder table grows by new files, which a stream picks up from its
+    checkpoint; a single file can only be replaced, and a replaced file is a
+    new input that a stream must read afresh.  Only file metadata is listed
+    (the ``binaryFile`` source with its content column pruned).
+    """
+    path = table_path(tables_dir, name)
+    if not _single_file(spark, path):
+        return ""
+    meta = spark.read.format("binaryFile").load(path).select("length", "modificationTime").first()
+    return f"{meta['length']}:{meta['modificationTime'].isoformat()}"
+
+
 def read_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
@@ -63,10 +84,9 @@ def read_stream(
     path = table_path(tables_dir, name)
     batch = spark.read.parquet(path)
     check_schema(name, batch.schema, declared)
-    files = batch.inputFiles()
     base = os.path.basename(path.rstrip("/"))
     reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", max_files_per_trigger)
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + base):
+    if _single_file(spark, path):
         return reader.option("pathGlobFilter", base).parquet(os.path.dirname(path.rstrip("/")))
     return reader.parquet(path)
 

@@ -15,7 +15,7 @@ must be remembered to count copies once.
 Every job takes ``(spark, tables_dir)`` plus an optional work folder for its
 checkpoint and result; by default that folder lies under the shared
 ``spark.checkpoint.dir`` and is the same for the same inputs, so rerunning a
-job resumes it.  ``trigger(availableNow=True)`` processes what has arrived and
+job resumes it (a single-file input that was replaced counts as new input).  ``trigger(availableNow=True)`` processes what has arrived and
 stops, which suits scheduled runs; pass ``processing_time`` for a continuous
 query.
 """
@@ -30,12 +30,22 @@ from pyspark.sql import functions as F
 
 import patronage
 from patronage.functions import is_cancelled, is_delivered, money, month_start
-from patronage.sources import job_dir, read_stream, read_table
+from patronage.sources import file_fingerprint, job_dir, read_stream, read_table
 from patronage.sources.schemas import TRIAL
 
 
-def _work_dir(spark: SparkSession, job: str, tables_dir: str, work_dir: str | None) -> str:
-    return work_dir or job_dir(spark, job, patronage.__version__, tables_dir)
+def _work_dir(
+    spark: SparkSession, job: str, tables_dir: str, work_dir: str | None, streamed: str
+) -> str:
+    """The given work folder, or one keyed by job, library version and streamed input.
+
+    A replaced single-file input gets a fresh folder (see ``file_fingerprint``);
+    a folder input keeps its folder, so new files resume from the checkpoint.
+    """
+    if work_dir:
+        return work_dir
+    fingerprint = file_fingerprint(spark, tables_dir, streamed)
+    return job_dir(spark, job, patronage.__version__, tables_dir, fingerprint)
 
 
 def run_complete(
@@ -83,7 +93,7 @@ def streaming_customer_spend(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Running spend per customer over purchases, priced against the fixed menu."""
-    work = _work_dir(spark, "streaming_customer_spend", tables_dir, work_dir)
+    work = _work_dir(spark, "streaming_customer_spend", tables_dir, work_dir, "purchases")
     purchases = read_stream(spark, tables_dir, "purchases")
     menu = read_table(spark, tables_dir, "menu").select("product_id", "price")
     state = purchases.join(menu, "product_id").groupBy("customer_id").agg(
@@ -97,7 +107,7 @@ def streaming_hourly_order_volume(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Pizzas ordered per hour of day, counted from order lines read as a stream."""
-    work = _work_dir(spark, "streaming_hourly_order_volume", tables_dir, work_dir)
+    work = _work_dir(spark, "streaming_hourly_order_volume", tables_dir, work_dir, "customer_orders")
     lines = read_stream(spark, tables_dir, "customer_orders")
     state = lines.groupBy(F.hour("order_time").alias("hour_of_the_day")).agg(
         F.count("*").alias("number_of_pizzas_ordered")
@@ -117,7 +127,7 @@ def streaming_daily_orders(
     to its day and an order is counted once per day; the daily totals are
     summed from that table.
     """
-    work = _work_dir(spark, "streaming_daily_orders", tables_dir, work_dir)
+    work = _work_dir(spark, "streaming_daily_orders", tables_dir, work_dir, "customer_orders")
     lines = read_stream(spark, tables_dir, "customer_orders")
     state = lines.groupBy(F.to_date("order_time").alias("order_date"), "order_id").agg(
         F.count("*").alias("lines")
@@ -137,7 +147,7 @@ def streaming_runner_success(
     Seen order ids stay in the de-duplication state, so a copy arriving much
     later is recognised.
     """
-    work = _work_dir(spark, "streaming_runner_success", tables_dir, work_dir)
+    work = _work_dir(spark, "streaming_runner_success", tables_dir, work_dir, "runner_orders")
     rows = read_stream(spark, tables_dir, "runner_orders")
     state = (
         rows.dropDuplicates(["order_id"])
@@ -166,7 +176,7 @@ def streaming_plan_state(
     The state keeps the maximum (start_date, plan_id) per subscriber, so a
     late row older than the state never replaces it and copies change nothing.
     """
-    work = _work_dir(spark, "streaming_plan_state", tables_dir, work_dir)
+    work = _work_dir(spark, "streaming_plan_state", tables_dir, work_dir, "subscriptions")
     changes = read_stream(spark, tables_dir, "subscriptions")
     state = changes.groupBy("customer_id").agg(
         F.max(F.struct("start_date", "plan_id")).alias("latest")
@@ -187,7 +197,7 @@ def streaming_trial_starts_by_month(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Distinct trial rows per start month; a repeated row counts once however late."""
-    work = _work_dir(spark, "streaming_trial_starts_by_month", tables_dir, work_dir)
+    work = _work_dir(spark, "streaming_trial_starts_by_month", tables_dir, work_dir, "subscriptions")
     changes = read_stream(spark, tables_dir, "subscriptions")
     state = (
         changes.where(F.col("plan_id") == TRIAL)

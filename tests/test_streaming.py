@@ -123,3 +123,21 @@ def test_copies_and_late_rows_arriving_later(spark):
     assert same(jobs.streaming_trial_starts_by_month(spark, tables, trials_work), trials_before)
     assert same(jobs.streaming_plan_state(spark, tables, state_work), state_before)
     assert same(before, dlv.delivery_success_rate(runs))
+
+
+def test_replaced_single_file_input_is_read_afresh(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    tables = os.path.join(root, "tables")
+    os.makedirs(tables)
+    subs = read_table(spark, tables_dir("odd"), "subscriptions")
+    subs.where(F.col("plan_id") == 0).limit(50).coalesce(1).write.parquet(os.path.join(root, "_v1"))
+    staged_v1 = glob.glob(os.path.join(root, "_v1", "part-*.parquet"))[0]
+    target = os.path.join(tables, "subscriptions.parquet")
+    shutil.copy(staged_v1, target)
+    before = jobs.streaming_trial_starts_by_month(spark, tables)
+    assert same(before, sub.monthly_trial_starts(spark.read.parquet(target)))
+    subs.coalesce(1).write.parquet(os.path.join(root, "_v2"))
+    staged_v2 = glob.glob(os.path.join(root, "_v2", "part-*.parquet"))[0]
+    shutil.copy(staged_v2, target)
+    after = jobs.streaming_trial_starts_by_month(spark, tables)
+    assert same(after, sub.monthly_trial_starts(subs))
