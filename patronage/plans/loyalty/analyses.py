@@ -242,8 +242,12 @@ def promo_points(
 def _flag_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     # Every purchase row meets `members` here, so hot customer ids (walk-in
     # sales) are joined by broadcast instead of being shuffled to one task.
-    lines = purchases.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
-    flagged = skew_split_join(lines, members.select("customer_id", "join_date"), "customer_id", "left")
+    with_members = skew_split_join(
+        purchases, members.select("customer_id", "join_date"), "customer_id", "left"
+    )
+    flagged = with_members.join(
+        menu.select("product_id", "product_name", "price"), "product_id", "left"
+    )
     return flagged.select(
         "customer_id",
         "order_date",
