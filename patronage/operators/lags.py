@@ -119,8 +119,7 @@ def pair_lag_bands(
     label_map = F.create_map(
         *[x for k in range(1, buckets) for x in (F.lit(k), F.lit(labels[k]))]
     )
-    inner = banded.select(
-        key,
+    inner = F.struct(
         F.when(F.col("_k") < buckets, label_map[F.col("_k")]).alias("band"),
         F.when(F.col("_k") < buckets, F.col("_c") - F.col("_c_next"))
         .otherwise(F.col("_c"))
@@ -128,18 +127,23 @@ def pair_lag_bands(
         F.when(F.col("_k") < buckets, F.col("_cs") - F.col("_cs_next"))
         .otherwise(F.col("_cs"))
         .alias("_sum_s"),
-        "_end",
     )
-    first = banded.where(F.col("_k") == 1).select(
-        key,
+    first = F.struct(
         F.lit(labels[0]).alias("band"),
         (F.col("_n") - F.col("_c")).alias("_cnt"),
         (F.col("_ns") - F.col("_cs")).alias("_sum_s"),
-        "_end",
     )
+    # Each edge row yields its own band; edge 1 also yields band 0.  One pass,
+    # no union, so the windows above run once.
+    rows = banded.select(
+        key,
+        "_end",
+        F.explode(
+            F.when(F.col("_k") == 1, F.array(inner, first)).otherwise(F.array(inner))
+        ).alias("_b"),
+    ).select(key, "_end", "_b.band", "_b._cnt", "_b._sum_s")
     return (
-        inner.unionByName(first)
-        .where(F.col("_cnt") > 0)
+        rows.where(F.col("_cnt") > 0)
         .groupBy("band", key)
         .agg(
             F.sum("_cnt").alias("pairs"),
