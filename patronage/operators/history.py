@@ -30,17 +30,22 @@ def snapshot_as_of(
 ) -> DataFrame:
     """Each entity's latest row with ``time <= as_of``; the larger tie-break wins.
 
-    Returns ``key, time, tiebreak`` and any carried columns of that row.  An
-    aggregation of the maximum, so duplicates need no removal and a busy
-    entity is combined map-side.
+    Returns ``key, time, tiebreak`` and any carried columns of that row.  The
+    ``row_number() == 1`` filter runs as a window group limit on both sides
+    of the shuffle, so a busy entity sends one row per input partition and
+    identical rows need no removal first.
     """
     cutoff = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    latest = (
+    w = Window.partitionBy(key).orderBy(
+        F.col(time).desc(), F.col(tiebreak).desc(), *[F.col(c).desc() for c in carry]
+    )
+    return (
         df.where(F.col(time) <= cutoff)
-        .groupBy(key)
-        .agg(F.max(F.struct(time, tiebreak, *carry)).alias("_s"))
+        .select(key, time, tiebreak, *carry)
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
-    return latest.select(key, *[F.col(f"_s.{c}").alias(c) for c in (time, tiebreak, *carry)])
 
 
 def with_next(
