@@ -76,15 +76,29 @@ def delivered_line_minutes(customer_orders: DataFrame, runner_orders: DataFrame)
     )
 
 
-def order_prep_times(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Per delivered order with lines: runner, line count and the smallest minutes to pickup."""
-    return delivered_line_minutes(customer_orders, runner_orders).groupBy(
+def _line_minutes(customer_orders, runner_orders, line_minutes):
+    if line_minutes is not None:
+        return line_minutes
+    return delivered_line_minutes(customer_orders, runner_orders)
+
+
+def order_prep_times(
+    customer_orders: DataFrame, runner_orders: DataFrame, line_minutes: DataFrame | None = None
+) -> DataFrame:
+    """Per delivered order with lines: runner, line count and the smallest minutes to pickup.
+
+    ``line_minutes`` may pass precomputed ``delivered_line_minutes``.
+    """
+    return _line_minutes(customer_orders, runner_orders, line_minutes).groupBy(
         "order_id", "runner_id"
     ).agg(F.count("*").alias("number_of_pizzas"), F.min("minutes").alias("time_taken"))
 
 
 def pickup_time_by_runner(
-    customer_orders: DataFrame, runner_orders: DataFrame, grain: str = "line"
+    customer_orders: DataFrame,
+    runner_orders: DataFrame,
+    grain: str = "line",
+    line_minutes: DataFrame | None = None,
 ) -> DataFrame:
     """Mean minutes from order to pickup per runner.
 
@@ -92,10 +106,10 @@ def pickup_time_by_runner(
     takes each order's smallest minutes once.
     """
     if grain == "line":
-        source = delivered_line_minutes(customer_orders, runner_orders)
+        source = _line_minutes(customer_orders, runner_orders, line_minutes)
         value = "minutes"
     elif grain == "order":
-        source = order_prep_times(customer_orders, runner_orders)
+        source = order_prep_times(customer_orders, runner_orders, line_minutes)
         value = "time_taken"
     else:
         raise ValueError(f"grain must be 'line' or 'order', not {grain!r}")
@@ -106,10 +120,12 @@ def pickup_time_by_runner(
     )
 
 
-def prep_time_by_order_size(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def prep_time_by_order_size(
+    customer_orders: DataFrame, runner_orders: DataFrame, line_minutes: DataFrame | None = None
+) -> DataFrame:
     """Mean minutes to pickup per number of pizzas in the order, largest orders first."""
     return (
-        order_prep_times(customer_orders, runner_orders)
+        order_prep_times(customer_orders, runner_orders, line_minutes)
         .groupBy("number_of_pizzas")
         .agg(F.avg("time_taken").alias("prep_time_mins"))
         .orderBy(F.desc("number_of_pizzas"))

@@ -20,20 +20,29 @@ def _out(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None)
 
 
 def delivery_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the seven runner and delivery analyses with default parameters and write each."""
+    """Run the seven runner and delivery analyses with default parameters and write each.
+
+    The delivered lines with their minutes to pickup feed two analyses; they
+    are written once under ``_shared`` in the output folder and read back.
+    """
+    out = _out(spark, "delivery_report", tables_dir, output_dir)
     runners, lines, runs = read_tables(
         spark, tables_dir, ["runners", "customer_orders", "runner_orders"]
     )
+    shared = write_table(
+        a.delivered_line_minutes(lines, runs), os.path.join(out, "_shared", "line_minutes")
+    )
+    line_minutes = spark.read.parquet(shared)
     results = [
         ("weekly_signups", a.weekly_signups(runners)),
-        ("pickup_time_by_runner", a.pickup_time_by_runner(lines, runs)),
-        ("prep_time_by_order_size", a.prep_time_by_order_size(lines, runs)),
+        ("pickup_time_by_runner", a.pickup_time_by_runner(lines, runs, line_minutes=line_minutes)),
+        ("prep_time_by_order_size", a.prep_time_by_order_size(lines, runs, line_minutes)),
         ("distance_by_customer", a.distance_by_customer(lines, runs)),
         ("delivery_time_range", a.delivery_time_range(runs)),
         ("delivery_speed", a.delivery_speed(runs)),
         ("delivery_success_rate", a.delivery_success_rate(runs)),
     ]
-    return write_results(spark, results, _out(spark, "delivery_report", tables_dir, output_dir))
+    return write_results(spark, results, out)
 
 
 def write_delivery_facts(

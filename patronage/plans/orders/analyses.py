@@ -57,12 +57,22 @@ def deliveries_by_runner(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def _delivered(customer_orders, runner_orders, delivered):
+    return delivered if delivered is not None else delivered_lines(customer_orders, runner_orders)
+
+
 def delivered_items_by_type(
-    customer_orders: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame
+    customer_orders: DataFrame,
+    runner_orders: DataFrame,
+    pizza_names: DataFrame,
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
-    """Delivered pizzas per pizza name; ids sharing a name merge."""
+    """Delivered pizzas per pizza name; ids sharing a name merge.
+
+    ``delivered`` may pass precomputed delivered lines (see ``delivered_lines``).
+    """
     return (
-        delivered_lines(customer_orders, runner_orders)
+        _delivered(customer_orders, runner_orders, delivered)
         .join(pizza_names, "pizza_id")
         .groupBy("pizza_name")
         .agg(F.count("*").alias("number_of_pizzas_delivered"))
@@ -79,10 +89,12 @@ def items_by_customer_and_type(customer_orders: DataFrame, pizza_names: DataFram
     )
 
 
-def largest_delivered_order(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def largest_delivered_order(
+    customer_orders: DataFrame, runner_orders: DataFrame, delivered: DataFrame | None = None
+) -> DataFrame:
     """The delivered order with the most lines; ties to the smallest order id."""
     sizes = (
-        delivered_lines(customer_orders, runner_orders)
+        _delivered(customer_orders, runner_orders, delivered)
         .groupBy("order_id")
         .agg(F.count("*").alias("delivered_pizzas"))
     )
@@ -99,7 +111,10 @@ def _changed(require: str):
 
 
 def item_changes_by_customer(
-    customer_orders: DataFrame, runner_orders: DataFrame, require: str = "both"
+    customer_orders: DataFrame,
+    runner_orders: DataFrame,
+    require: str = "both",
+    delivered: DataFrame | None = None,
 ) -> DataFrame:
     """Per customer, delivered lines with changes against those without.
 
@@ -108,16 +123,18 @@ def item_changes_by_customer(
     """
     changed = _changed(require)
     out = (
-        delivered_lines(customer_orders, runner_orders)
+        _delivered(customer_orders, runner_orders, delivered)
         .groupBy("customer_id")
         .agg(F.count_if(changed).alias("changes"), F.count_if(~changed).alias("no_changes"))
     )
     return out.orderBy("customer_id") if require == "both" else out
 
 
-def items_with_both_changes(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+def items_with_both_changes(
+    customer_orders: DataFrame, runner_orders: DataFrame, delivered: DataFrame | None = None
+) -> DataFrame:
     """Delivered lines having both exclusions and extras; 0 on empty input."""
-    return delivered_lines(customer_orders, runner_orders).agg(
+    return _delivered(customer_orders, runner_orders, delivered).agg(
         F.count_if(_changed("both")).alias("pizzas_delivered_with_extras_and_exclusions")
     )
 

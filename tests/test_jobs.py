@@ -136,3 +136,20 @@ def test_repartitioned_input_gives_the_same_result(spark):
         loy.member_purchase_ranking(purchases.repartition(13), menu, members).collect(), key=key
     )
     assert base == shuffled
+
+
+def test_order_and_delivery_reports_equal_the_analyses(spark):
+    from patronage.plans.orders import analyses as o
+
+    lines = read_table(spark, tables_dir("odd"), "customer_orders")
+    runs = read_table(spark, tables_dir("odd"), "runner_orders")
+    names = read_table(spark, tables_dir("odd"), "pizza_names")
+    out = fresh_dir()
+    counts = {r.analysis: r.rows for r in orders_jobs.orders_report(spark, tables_dir("odd"), out).collect()}
+    assert counts["item_changes_by_customer"] == o.item_changes_by_customer(lines, runs).count()
+    written = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "delivered_items_by_type")).collect())
+    assert written == sorted(tuple(r) for r in o.delivered_items_by_type(lines, runs, names).collect())
+    out2 = fresh_dir()
+    delivery_jobs.delivery_report(spark, tables_dir("odd"), out2)
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out2, "prep_time_by_order_size")).collect())
+    assert got == sorted(tuple(r) for r in dlv.prep_time_by_order_size(lines, runs).collect())
