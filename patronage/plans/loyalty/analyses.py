@@ -269,13 +269,17 @@ def purchases_with_membership(purchases: DataFrame, menu: DataFrame, members: Da
 
 
 def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every purchase flagged by membership; member purchases ranked by date (1, 1, 3).
+    """Every purchase flagged by membership; member purchases ranked by date (1, 1, 3)."""
+    return rank_member_purchases(_flag_membership(purchases, menu, members))
+
+
+def rank_member_purchases(flagged: DataFrame) -> DataFrame:
+    """Add ``ranking`` to membership-flagged purchases (as from ``purchases_with_membership``).
 
     The rank of a date is one plus the member purchases on earlier days.  It
     is computed on one row per customer and day and joined back on
     (customer, day), so no window ever holds all of one customer's rows.
     """
-    flagged = _flag_membership(purchases, menu, members)
     per_day = (
         flagged.where(F.col("member") == "Y")
         .groupBy("customer_id", "order_date")

@@ -25,8 +25,19 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Run the twelve loyalty analyses with default parameters and write each result.
 
     Returns one row per analysis with the row count of the table written.
+    The membership ranking is computed from the written
+    ``purchases_with_membership`` table, so purchases meet ``members`` once.
     """
+    out = _out(spark, "loyalty_report", tables_dir, output_dir)
     purchases, menu, members = read_tables(spark, tables_dir, ["purchases", "menu", "members"])
+    flagged = write_results(
+        spark,
+        [("purchases_with_membership", a.purchases_with_membership(purchases, menu, members))],
+        out,
+    )
+    ranked = a.rank_member_purchases(
+        spark.read.parquet(os.path.join(out, "purchases_with_membership"))
+    )
     results = [
         ("customer_spend", a.customer_spend(purchases, menu)),
         ("customer_visit_days", a.customer_visit_days(purchases)),
@@ -38,10 +49,9 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
         ("spend_before_joining", a.spend_before_joining(purchases, menu, members)),
         ("loyalty_points", a.loyalty_points(purchases, menu)),
         ("promo_points", a.promo_points(purchases, menu, members)),
-        ("purchases_with_membership", a.purchases_with_membership(purchases, menu, members)),
-        ("member_purchase_ranking", a.member_purchase_ranking(purchases, menu, members)),
+        ("member_purchase_ranking", ranked),
     ]
-    return write_results(spark, results, _out(spark, "loyalty_report", tables_dir, output_dir))
+    return flagged.unionByName(write_results(spark, results, out))
 
 
 def purchase_intake(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -153,3 +153,19 @@ def test_order_and_delivery_reports_equal_the_analyses(spark):
     delivery_jobs.delivery_report(spark, tables_dir("odd"), out2)
     got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out2, "prep_time_by_order_size")).collect())
     assert got == sorted(tuple(r) for r in dlv.prep_time_by_order_size(lines, runs).collect())
+
+
+def test_loyalty_report_ranking_equals_the_analysis(spark):
+    purchases = read_table(spark, tables_dir("odd"), "purchases")
+    menu = read_table(spark, tables_dir("odd"), "menu")
+    members = read_table(spark, tables_dir("odd"), "members")
+    out = fresh_dir()
+    counts = {r.analysis: r.rows for r in loyalty_jobs.loyalty_report(spark, tables_dir("odd"), out).collect()}
+    assert len(counts) == 12
+
+    def key(r):
+        return tuple(str(x) for x in r)
+
+    written = sorted(spark.read.parquet(os.path.join(out, "member_purchase_ranking")).collect(), key=key)
+    direct = sorted(loy.member_purchase_ranking(purchases, menu, members).collect(), key=key)
+    assert written == direct
