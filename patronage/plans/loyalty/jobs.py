@@ -30,15 +30,7 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     out = _out(spark, "loyalty_report", tables_dir, output_dir)
     purchases, menu, members = read_tables(spark, tables_dir, ["purchases", "menu", "members"])
-    flagged = write_results(
-        spark,
-        [("purchases_with_membership", a.purchases_with_membership(purchases, menu, members))],
-        out,
-    )
-    ranked = a.rank_member_purchases(
-        spark.read.parquet(os.path.join(out, "purchases_with_membership"))
-    )
-    results = [
+    independent = [
         ("customer_spend", a.customer_spend(purchases, menu)),
         ("customer_visit_days", a.customer_visit_days(purchases)),
         ("first_item", a.first_item(purchases, menu)),
@@ -49,9 +41,12 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
         ("spend_before_joining", a.spend_before_joining(purchases, menu, members)),
         ("loyalty_points", a.loyalty_points(purchases, menu)),
         ("promo_points", a.promo_points(purchases, menu, members)),
-        ("member_purchase_ranking", ranked),
+        ("purchases_with_membership", a.purchases_with_membership(purchases, menu, members)),
     ]
-    return flagged.unionByName(write_results(spark, results, out))
+    first = write_results(spark, independent, out)
+    flagged = spark.read.parquet(os.path.join(out, "purchases_with_membership"))
+    ranked = [("member_purchase_ranking", a.rank_member_purchases(flagged))]
+    return first.unionByName(write_results(spark, ranked, out))
 
 
 def purchase_intake(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
