@@ -181,3 +181,17 @@ def test_skew_split_join_equals_plain_join(spark):
         got = sorted(skew_split_join(big, dim, "k", how, hot_fraction=0.1).collect(), key=key)
         expected = sorted(big.join(dim, "k", how).collect(), key=key)
         assert got == expected
+
+
+def test_hot_keys_find_the_walk_in_id_on_real_tables(spark):
+    from patronage.operators import hot_keys
+    from patronage.sources import read_table
+    from tests.conftest import tables_dir
+
+    purchases = read_table(spark, tables_dir("sf0.01"), "purchases")
+    hot = [r.customer_id for r in hot_keys(purchases, "customer_id", 0.001, 0.01).collect()]
+    assert "WALK-IN" in hot
+    assert len(hot) <= 1000
+    # Without sampling the set is exact and still within the bound.
+    exact = [r.customer_id for r in hot_keys(purchases, "customer_id", 0.05).collect()]
+    assert exact == ["WALK-IN"]
