@@ -72,13 +72,16 @@ def file_fingerprint(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def read_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Read one input table as a stream of its files, in file order.
 
     The table may be a folder of Parquet files or a single Parquet file; a
     single file is streamed from its folder through a file-name filter.  New
-    files added later arrive in later micro-batches.
+    files added later arrive in later micro-batches.  Each micro-batch takes
+    at most ``max_files_per_trigger`` files: enough that a large backlog does
+    not turn into one tiny batch (and one result rewrite) per file, few
+    enough that a batch stays a bounded job.
     """
     declared = TABLES[name]
     path = table_path(tables_dir, name)

@@ -1,6 +1,6 @@
 """Metrics kept current from input tables read as streams.
 
-Each job reads a table with Structured Streaming (one file per micro-batch),
+Each job reads a table with Structured Streaming (up to 1000 files per micro-batch),
 keeps its running state in Spark's checkpointed state store and, after every
 micro-batch, overwrites its result table with the complete keyed state.  The
 overwrite is idempotent per batch, so a restart from the checkpoint neither
