@@ -377,7 +377,8 @@ def subscription_history_checks(subscriptions: DataFrame, plans: DataFrame) -> D
         F.bool_or(F.col("plan_id") == CHURN).alias("churn"),
     )
     flags = days.groupBy("customer_id").agg(
-        F.min(F.struct("start_date", "first_plan")).alias("_first"),
+        # One row per day here, so the earliest day's first plan has no ties.
+        F.min_by("first_plan", "start_date").alias("_first_plan"),
         F.bool_or(F.col("plans_that_day") > 1).alias("same_day_change"),
         F.bool_or("unknown").alias("unknown_plan"),
         F.bool_or("repeated").alias("repeated_row"),
@@ -386,7 +387,7 @@ def subscription_history_checks(subscriptions: DataFrame, plans: DataFrame) -> D
     )
     checked = flags.select(
         "customer_id",
-        (F.col("_first.first_plan") != TRIAL).alias("starts_without_trial"),
+        (F.col("_first_plan") != TRIAL).alias("starts_without_trial"),
         "same_day_change",
         "unknown_plan",
         "repeated_row",
