@@ -123,6 +123,24 @@ def sample_copies(
     )
 
 
+def mix_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, with all its columns.
+
+    Rows that share a doc_id are taken equally often.  ``settings`` go to ``sample_copies``.
+    """
+    copies = (
+        sample_copies(docs, **settings)
+        .groupBy(F.col("doc_id").alias("__taken_id"))
+        .agg(F.max("copies").cast("int").alias("__copies"))
+        .where("__copies > 0")
+        .hint("shuffle_hash")
+    )
+    taken = docs.join(copies, same(docs["doc_id"], copies["__taken_id"]))
+    return taken.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).select(
+        *[docs[c] for c in docs.columns]
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every stored document when sources are mixed 5 : 2 : 1."""
     return sample_copies(read(spark, tables_dir, "documents"))
