@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.sources.schemas import TABLES
@@ -50,25 +51,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return raw.select(*[f.name for f in declared.fields])
 
 
+def _oldest_file(spark: SparkSession, path: str) -> Row | None:
+    """Modification time, path and length of a table's oldest file, from file metadata only."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+
+
 def _single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
-    base = os.path.basename(path.rstrip("/"))
-    return len(files) == 1 and files[0].rstrip("/").endswith("/" + base)
+    oldest = _oldest_file(spark, path)
+    return oldest is not None and oldest["path"].endswith("/" + os.path.basename(path.rstrip("/")))
 
 
 def file_fingerprint(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Size and modification time of a single-file table; empty for a folder of files.
+    """Tells a table that has grown from one that was written anew, by its oldest file.
 
-    A folder table grows by new files, which a stream picks up from its
-    checkpoint; a single file can only be replaced, and a replaced file is a
-    new input that a stream must read afresh.  Only file metadata is listed
-    (the ``binaryFile`` source with its content column pruned).
+    New files leave the oldest one as it is, and a stream picks them up from its
+    checkpoint.  A table that was replaced has another oldest file; it is a new
+    input, and a stream must read it afresh.
     """
-    path = table_path(tables_dir, name)
-    if not _single_file(spark, path):
+    oldest = _oldest_file(spark, table_path(tables_dir, name))
+    if oldest is None:
         return ""
-    meta = spark.read.format("binaryFile").load(path).select("length", "modificationTime").first()
-    return f"{meta['length']}:{meta['modificationTime'].isoformat()}"
+    return f"{oldest['path']}:{oldest['length']}:{oldest['modificationTime'].isoformat()}"
 
 
 def read_stream(

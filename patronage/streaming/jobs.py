@@ -15,9 +15,9 @@ must be remembered to count copies once.
 Every job takes ``(spark, tables_dir)`` plus an optional work folder for its
 checkpoint and result; by default that folder lies under the shared
 ``spark.checkpoint.dir`` and is the same for the same inputs, so rerunning a
-job resumes it (a single-file input that was replaced counts as new input).  ``trigger(availableNow=True)`` processes what has arrived and
-stops, which suits scheduled runs; pass ``processing_time`` for a continuous
-query.
+job resumes it.  An input table that was written anew, not just added to, counts
+as new input.  Each run processes what has arrived and stops, which suits
+scheduled runs.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def _work_dir(
 ) -> str:
     """The given work folder, or one keyed by job, library version and streamed input.
 
-    A replaced single-file input gets a fresh folder (see ``file_fingerprint``);
-    a folder input keeps its folder, so new files resume from the checkpoint.
+    A replaced input gets a fresh folder (see ``file_fingerprint``); one that only
+    grew keeps its folder, so new files resume from the checkpoint.
     """
     if work_dir:
         return work_dir
@@ -48,15 +48,10 @@ def _work_dir(
     return job_dir(spark, job, patronage.__version__, tables_dir, fingerprint)
 
 
-def run_complete(
-    state: DataFrame,
-    work: str,
-    processing_time: str | None = None,
-) -> str:
+def run_complete(state: DataFrame, work: str) -> str:
     """Run a streaming aggregation, rewriting the result table after each batch.
 
-    Returns the result table's path once the available input is processed
-    (or, with ``processing_time``, leaves the query running and returns).
+    Returns the result table's path once the available input is processed.
     """
     out = os.path.join(work, "result")
 
@@ -68,9 +63,6 @@ def run_complete(
         .foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
     )
-    if processing_time:
-        writer.trigger(processingTime=processing_time).start()
-        return out
     writer.trigger(availableNow=True).start().awaitTermination()
     return out
 
@@ -84,7 +76,10 @@ def _result(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """
     try:
         current = spark.read.parquet(out)
-    except AnalysisException:  # the table does not exist before the first batch
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # The table does not exist before the first batch.
         return spark.createDataFrame([], schema)
     return current.checkpoint(eager=True)
 

@@ -141,3 +141,28 @@ def test_replaced_single_file_input_is_read_afresh(spark):
     shutil.copy(staged_v2, target)
     after = jobs.streaming_trial_starts_by_month(spark, tables)
     assert same(after, sub.monthly_trial_starts(subs))
+
+
+def test_rewritten_folder_input_is_read_afresh(spark):
+    tables = tempfile.mkdtemp(prefix="run-")
+    target = os.path.join(tables, "customer_orders.parquet")
+    lines = read_table(spark, tables_dir("odd"), "customer_orders")
+    for some in (lines, lines, lines.limit(30)):
+        some.write.mode("overwrite").parquet(target)
+        assert same(jobs.streaming_hourly_order_volume(spark, tables), o.volume_by_hour(spark.read.parquet(target)))
+
+
+def test_stop_between_writing_and_committing_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    target = os.path.join(root, "tables", "customer_orders.parquet")
+    work = os.path.join(root, "work")
+    staged = _split_table(spark, tables_dir("odd"), "customer_orders", 2, root)
+    for i, file in enumerate(staged):
+        _arrive(file, target, i)
+        jobs.streaming_hourly_order_volume(spark, os.path.dirname(target), work)
+        commits = os.path.join(work, "checkpoint", "commits")
+        last = max(os.path.basename(f) for f in glob.glob(os.path.join(commits, "[0-9]*")))
+        for name in (last, f".{last}.crc"):  # as if the job had stopped just before
+            os.remove(os.path.join(commits, name))
+        again = jobs.streaming_hourly_order_volume(spark, os.path.dirname(target), work)
+        assert same(again, o.volume_by_hour(spark.read.parquet(target)))
