@@ -16,11 +16,11 @@ from patronage.sources.schemas import MISSING_TEXT
 ColumnOrName = Column | str
 
 # Pickup text must look exactly like 'YYYY-MM-DD HH:MM:SS'.
-PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A decimal number: digits with an optional point and fraction.
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # A whole number: digits only.
-WHOLE_PATTERN = r"^[0-9]+$"
+WHOLE_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

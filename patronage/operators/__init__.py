@@ -2,7 +2,6 @@
 
 from patronage.operators.history import distinct_events, followed_by, snapshot_as_of, with_next
 from patronage.operators.intervals import in_force_at_month_ends, month_end_of_index, month_index
-from patronage.operators.joins import hot_keys, skew_split_join
 from patronage.operators.lags import mean_pair_lag, pair_lag_bands, pair_lag_totals
 from patronage.operators.ranking import first_per_key, nth_per_key, top_k
 from patronage.operators.relative import events_relative_to
@@ -16,7 +15,6 @@ __all__ = [
     "events_relative_to",
     "first_per_key",
     "followed_by",
-    "hot_keys",
     "in_force_at_month_ends",
     "mean_pair_lag",
     "month_end_of_index",
@@ -24,7 +22,6 @@ __all__ = [
     "nth_per_key",
     "pair_lag_bands",
     "pair_lag_totals",
-    "skew_split_join",
     "snapshot_as_of",
     "top_k",
     "with_next",

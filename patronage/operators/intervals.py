@@ -46,9 +46,12 @@ def in_force_at_month_ends(
         F.greatest(first_idx, first_month).alias("_from"),
         F.least(stop_idx, last_month + 1).alias("_to"),
     ).where(F.col("_from") < F.col("_to"))
+    changes = F.array(
+        F.struct(F.col("_from").alias("_m"), F.lit(1).alias("_delta")),
+        F.struct(F.col("_to").alias("_m"), F.lit(-1).alias("_delta")),
+    )
     deltas = (
-        bounded.select("_g", F.col("_from").alias("_m"), F.lit(1).alias("_delta"))
-        .unionByName(bounded.select("_g", F.col("_to").alias("_m"), F.lit(-1).alias("_delta")))
+        bounded.select("_g", F.inline(changes))
         .groupBy("_g", "_m")
         .agg(F.sum("_delta").alias("_delta"))
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.bands import band_labels
+from patronage.functions.bands import bucket_label
 from patronage.functions.numeric import ratio_round_half_away
 
 
@@ -65,7 +65,6 @@ def pair_lag_bands(
     lag up to ``width`` (negatives too), and lags above ``width * buckets``
     form a band labelled null.  Only bands with at least one pair appear.
     """
-    labels = band_labels(width, buckets)
     s = _days(starts, key, date)
     e = _days(ends, key, date)
 
@@ -116,11 +115,8 @@ def pair_lag_bands(
     banded = prefixed.withColumn("_c_next", F.lead("_c").over(per_end)).withColumn(
         "_cs_next", F.lead("_cs").over(per_end)
     )
-    label_map = F.create_map(
-        *[x for k in range(1, buckets) for x in (F.lit(k), F.lit(labels[k]))]
-    )
     inner = F.struct(
-        F.when(F.col("_k") < buckets, label_map[F.col("_k")]).alias("band"),
+        bucket_label(F.col("_k") * width + 1, width, buckets).alias("band"),
         F.when(F.col("_k") < buckets, F.col("_c") - F.col("_c_next"))
         .otherwise(F.col("_c"))
         .alias("_cnt"),
@@ -129,7 +125,7 @@ def pair_lag_bands(
         .alias("_sum_s"),
     )
     first = F.struct(
-        F.lit(labels[0]).alias("band"),
+        bucket_label(F.lit(0), width, buckets).alias("band"),
         (F.col("_n") - F.col("_c")).alias("_cnt"),
         (F.col("_ns") - F.col("_cs")).alias("_sum_s"),
     )

@@ -1,47 +1,18 @@
-"""Approximate distinct counts that stay exact for small groups.
-
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size register array per
-group and merges it map-side, so a group with billions of rows costs no more
-memory than a small one.  Its relative error is about ``rsd`` for large
-counts, but on a group with a dozen values a single register collision is
-already several percent.  Groups whose estimate is below ``exact_below`` are
-therefore counted exactly as well: only their rows take part, and each such
-group contributes at most about ``exact_below`` distinct values to the
-shuffle, so the exact pass stays small whatever the data size.
-"""
+"""Approximate distinct counts from mergeable sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Sketches have 2**14 registers: small counts are all but exact, large ones err by about 1%.
+PRECISION = 14
+
 
-def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    col: str,
-    alias: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Per group of ``keys``: estimated distinct ``col`` values, exact for small groups.
+def approx_distinct(col: str, precision: int = PRECISION) -> Column:
+    """Estimated number of different values of ``col``, as an aggregate; 0 without rows.
 
-    With no keys the result is one row over the whole input.
+    Every group keeps one sketch of fixed size, merged before the shuffle, so a
+    group with very many rows costs no more memory than a quiet one.
     """
-    keys = list(keys)
-    grouped = keys or ["_all"]
-    rows = df if keys else df.withColumn("_all", F.lit(0))
-    est = rows.groupBy(*grouped).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    # Only rows of groups estimated small meet the exact count; when no group
-    # is small, adaptive execution sees the empty side and skips the pass.
-    small = est.where(F.col("_est") < exact_below).select(*grouped)
-    exact = (
-        rows.join(small, grouped, "left_semi")
-        .groupBy(*grouped)
-        .agg(F.count_distinct(col).alias("_exact"))
-    )
-    return est.join(exact, grouped, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias)
-    )
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, precision)).cast("double")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import (
@@ -263,24 +263,61 @@ def delivery_facts(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
+    """Per date, the most deliveries on the road at one moment, and the first such moment.
+
+    A delivery adds one when it is picked up and takes one away when its minutes
+    are over, on every date it touches.  Changes are summed per moment first, so the
+    running sum of a date never has more rows than the date has seconds.
+    """
+    trips = (
+        runner_rows_once(runner_orders)
+        .select(parse_pickup("pickup_time").alias("began"), parse_minutes("duration").alias("mins"))
+        .where("began is not null and mins > 0")
+        .withColumn("ended", F.expr("began + make_dt_interval(0, 0, mins)"))
+    )
+    # The last second on the road decides the last date.
+    dates = F.sequence(F.to_date("began"), F.to_date(F.expr("ended - interval 1 second")))
+    changes = trips.select("began", "ended", F.explode(dates).alias("delivery_date")).select(
+        "delivery_date",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.greatest("began", F.col("delivery_date").cast("timestamp_ntz")).alias("moment"),
+                    F.lit(1).alias("change"),
+                ),
+                F.struct(F.col("ended").alias("moment"), F.lit(-1).alias("change")),
+            )
+        ),
+    )
+    running = Window.partitionBy("delivery_date").orderBy("moment")
+    under_way = (
+        changes.where(F.to_date("moment") == F.col("delivery_date"))
+        .groupBy("delivery_date", "moment")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("n", F.sum("change").over(running))
+    )
+    return under_way.groupBy("delivery_date").agg(
+        F.max("n").alias("peak"), F.min_by("moment", F.struct(-F.col("n"), "moment")).alias("peak_at")
+    )
+
+
 def unparsed_delivery_text(runner_orders: DataFrame) -> DataFrame:
     """Runner text that is present (not null, not 'null') yet reads as null."""
-    rows = runner_rows_once(runner_orders)
     parsers = {
         "pickup_time": parse_pickup,
         "distance": parse_km,
         "duration": parse_minutes,
     }
-    parts = [
-        rows.where(present(name, (MISSING_TEXT,)) & parse(name).isNull()).select(
-            "order_id", F.lit(name).alias("column_name"), F.col(name).alias("raw_value")
+    unread = [
+        F.when(
+            present(name, (MISSING_TEXT,)) & parse(name).isNull(),
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
         )
         for name, parse in parsers.items()
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    # Copies of a row repeat its text; only the few rows left here are shuffled.
+    return runner_orders.select("order_id", F.inline(F.array_compact(F.array(*unread)))).distinct()
 
 
 def approx_pickup_minutes_quantiles(
@@ -460,6 +497,10 @@ def run_approx_pickup_minutes_quantiles(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def run_peak_deliveries_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_deliveries_under_way(*_read(spark, tables_dir, "runner_orders"))
+
+
 def run_speed_by_duration_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_by_duration_band(*_read(spark, tables_dir, "runner_orders"))
 

@@ -26,7 +26,6 @@ from patronage.operators import (
     approx_distinct,
     events_relative_to,
     first_per_key,
-    skew_split_join,
     top_k,
 )
 from patronage.sources import read_tables
@@ -37,6 +36,7 @@ POINTS_MULTIPLIER = 2
 PROMO_MONTH = "2021-01-01"
 PROMO_DAYS = 7
 TOP_PRODUCTS = 10
+WALK_IN = "WALK-IN"  # the customer id of anonymous sales
 
 
 def priced(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -240,11 +240,8 @@ def promo_points(
 
 
 def _flag_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    # Every purchase row meets `members` here, so hot customer ids (walk-in
-    # sales) are joined by broadcast instead of being shuffled to one task.
-    with_members = skew_split_join(
-        purchases, members.select("customer_id", "join_date"), "customer_id", "left"
-    )
+    # Walk-in sales share one customer id; adaptive execution splits its partition.
+    with_members = purchases.join(members.select("customer_id", "join_date"), "customer_id", "left")
     flagged = with_members.join(
         menu.select("product_id", "product_name", "price"), "product_id", "left"
     )
@@ -269,32 +266,37 @@ def purchases_with_membership(purchases: DataFrame, menu: DataFrame, members: Da
 
 
 def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every purchase flagged by membership; member purchases ranked by date (1, 1, 3)."""
-    return rank_member_purchases(_flag_membership(purchases, menu, members))
-
-
-def rank_member_purchases(flagged: DataFrame) -> DataFrame:
-    """Add ``ranking`` to membership-flagged purchases (as from ``purchases_with_membership``).
+    """Every purchase flagged by membership; member purchases ranked by date (1, 1, 3).
 
-    The rank of a date is one plus the member purchases on earlier days.  It
-    is computed on one row per customer and day and joined back on
-    (customer, day), so no window ever holds all of one customer's rows.
+    The rank of a date is one plus the member purchases on earlier days, summed
+    over one row per member and day.  Only days from the join day on have a rank,
+    so a purchase counts as a member's exactly when its day has one.
     """
-    per_day = (
-        flagged.where(F.col("member") == "Y")
-        .groupBy("customer_id", "order_date")
+    days = (
+        purchases.groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("n"))
+        .join(members.select("customer_id", "join_date"), "customer_id")
+        .where(F.col("order_date") >= F.col("join_date"))
     )
-    w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    ranks = per_day.select(
+    ranks = days.select(
         "customer_id",
         "order_date",
-        (F.sum("n").over(w) - F.col("n") + F.lit(1)).cast("int").alias("ranking"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1).cast("int").alias("ranking"),
     )
-    return flagged.join(ranks, ["customer_id", "order_date"], "left").select(
-        "customer_id", "order_date", "product_name", "price", "member", "ranking"
+    return (
+        purchases.join(ranks, ["customer_id", "order_date"], "left")
+        .join(menu.select("product_id", "product_name", "price"), "product_id", "left")
+        .select(
+            "customer_id",
+            "order_date",
+            "product_name",
+            "price",
+            F.when(F.col("ranking").isNotNull(), "Y").otherwise("N").alias("member"),
+            "ranking",
+        )
     )
 
 
@@ -534,22 +536,79 @@ def run_purchase_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake_counts(label_purchases(*_read(spark, tables_dir, "purchases", "menu")))
 
 
-def approx_daily_distinct_buyers(
-    purchases: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct buyers per dated purchase day.
+def buyer_retention_cohorts(purchases: DataFrame) -> DataFrame:
+    """Customers by month of first purchase, and the share buying again in each month since.
 
-    Each day's HyperLogLog++ sketch is a fixed-size register array merged
-    map-side, so a day with very many buyers costs no more memory than a
-    quiet one; days with fewer than ``exact_below`` buyers are counted exactly.
+    Purchases shrink to one row per customer and month before anything else.
+    """
+    months = (
+        purchases.where(F.col("order_date").isNotNull())
+        .select("customer_id", month_start("order_date").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    buyers = months.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("buyers"))
+    # Everybody bought in their first month.
+    size = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    tenths = F.expr("(2000 * buyers + cohort_size) div (2 * cohort_size)")  # half up
+    return buyers.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "buyers",
+        (tenths / F.lit(10).cast("decimal(2,0)")).cast("decimal(4,1)").alias("retention_pct"),
+    )
+
+
+def items_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of products in the same basket, and how much more often than chance (lift).
+
+    A basket is what one customer bought on one day.  It holds every product at
+    most once, so its pairs are bounded by the menu however much was bought.
     """
+    baskets = (
+        purchases.where((F.col("customer_id") != WALK_IN) & F.col("order_date").isNotNull())
+        .join(menu.select("product_id"), "product_id", "left_semi")
+        .groupBy("customer_id", "order_date")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    )
+    later = F.expr("slice(products, at + 2, size(products))")
+    pairs = (
+        baskets.select("products", F.posexplode("products").alias("at", "product_id_a"))
+        .select("product_id_a", F.explode(later).alias("product_id_b"))
+        .groupBy("product_id_a", "product_id_b")
+        .agg(F.count("*").alias("baskets"))
+    )
+    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    a = single.select(F.col("product").alias("product_id_a"), F.col("n").alias("baskets_a"))
+    b = single.select(F.col("product").alias("product_id_b"), F.col("n").alias("baskets_b"))
+    total = baskets.agg(F.count("*")).scalar()
+    lift = F.col("baskets").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return (
+        pairs.join(a, "product_id_a")
+        .join(b, "product_id_b")
+        .select("product_id_a", "product_id_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    )
+
+
+def approx_daily_distinct_buyers(purchases: DataFrame) -> DataFrame:
+    """Estimated distinct buyers per dated purchase day."""
     dated = purchases.where(F.col("order_date").isNotNull())
-    return approx_distinct(dated, ["order_date"], "customer_id", "buyers", rsd, exact_below)
+    return dated.groupBy("order_date").agg(approx_distinct("customer_id").alias("buyers"))
 
 
 def run_approx_daily_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_distinct_buyers(*_read(spark, tables_dir, "purchases"))
 
 
+def run_buyer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyer_retention_cohorts(*_read(spark, tables_dir, "purchases"))
+
+
+def run_items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items_bought_together(*_read(spark, tables_dir, "purchases", "menu"))
+
+
 def run_member_join_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_join_lag(*_read(spark, tables_dir, "purchases", "menu", "members"))

@@ -25,12 +25,10 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Run the twelve loyalty analyses with default parameters and write each result.
 
     Returns one row per analysis with the row count of the table written.
-    The membership ranking is computed from the written
-    ``purchases_with_membership`` table, so purchases meet ``members`` once.
     """
     out = _out(spark, "loyalty_report", tables_dir, output_dir)
     purchases, menu, members = read_tables(spark, tables_dir, ["purchases", "menu", "members"])
-    independent = [
+    results = [
         ("customer_spend", a.customer_spend(purchases, menu)),
         ("customer_visit_days", a.customer_visit_days(purchases)),
         ("first_item", a.first_item(purchases, menu)),
@@ -42,11 +40,9 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
         ("loyalty_points", a.loyalty_points(purchases, menu)),
         ("promo_points", a.promo_points(purchases, menu, members)),
         ("purchases_with_membership", a.purchases_with_membership(purchases, menu, members)),
+        ("member_purchase_ranking", a.member_purchase_ranking(purchases, menu, members)),
     ]
-    first = write_results(spark, independent, out)
-    flagged = spark.read.parquet(os.path.join(out, "purchases_with_membership"))
-    ranked = [("member_purchase_ranking", a.rank_member_purchases(flagged))]
-    return first.unionByName(write_results(spark, ranked, out))
+    return write_results(spark, results, out)
 
 
 def purchase_intake(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

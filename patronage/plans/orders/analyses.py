@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions import is_cancelled, is_delivered, present, weekday_name
+from patronage.functions import is_cancelled, is_delivered, present, time_bucket
+from patronage.functions.text import WHOLE_PATTERN
 from patronage.operators import top_k
 from patronage.sources import read_tables
 
@@ -142,7 +143,7 @@ def items_with_both_changes(
 def volume_by_hour(customer_orders: DataFrame) -> DataFrame:
     """Lines per hour of day (0-23); hours without lines are absent."""
     return (
-        customer_orders.groupBy(F.hour("order_time").alias("hour_of_the_day"))
+        customer_orders.groupBy(time_bucket("order_time", "hour").alias("hour_of_the_day"))
         .agg(F.count("*").alias("number_of_pizzas_ordered"))
         .orderBy("hour_of_the_day")
     )
@@ -150,7 +151,7 @@ def volume_by_hour(customer_orders: DataFrame) -> DataFrame:
 
 def volume_by_weekday(customer_orders: DataFrame) -> DataFrame:
     """Lines per weekday name ('Mon' .. 'Sun')."""
-    return customer_orders.groupBy(weekday_name("order_time").alias("day_of_the_week")).agg(
+    return customer_orders.groupBy(time_bucket("order_time", "weekday").alias("day_of_the_week")).agg(
         F.count("*").alias("number_of_pizzas_ordered")
     )
 
@@ -158,11 +159,37 @@ def volume_by_weekday(customer_orders: DataFrame) -> DataFrame:
 def hour_weekday_volume(customer_orders: DataFrame) -> DataFrame:
     """Lines per weekday name and hour of day."""
     return customer_orders.groupBy(
-        weekday_name("order_time").alias("day_of_the_week"),
-        F.hour("order_time").alias("hour_of_the_day"),
+        time_bucket("order_time", "weekday").alias("day_of_the_week"),
+        time_bucket("order_time", "hour").alias("hour_of_the_day"),
     ).agg(F.count("*").alias("number_of_pizzas_ordered"))
 
 
+def topping_change_counts(customer_orders: DataFrame) -> DataFrame:
+    """How often each topping id is left off or added, over all lines.
+
+    The lists are typed by hand: an entry counts when it is a whole number apart
+    from spaces around it, and other entries of a list are passed over.
+    """
+    lists = F.inline(
+        F.array(
+            F.struct(F.lit(True).alias("excluded"), F.col("exclusions").alias("toppings")),
+            F.struct(F.lit(False).alias("excluded"), F.col("extras").alias("toppings")),
+        )
+    )
+    entries = customer_orders.select(lists).select(
+        "excluded", F.explode(F.split("toppings", ",")).alias("entry")
+    ).withColumn("entry", F.trim("entry"))
+    return (
+        entries.where(F.col("entry").rlike(WHOLE_PATTERN))
+        .groupBy(F.col("entry").try_cast("bigint").alias("topping_id"))
+        .agg(
+            F.count_if("excluded").alias("times_excluded"),
+            F.count_if(~F.col("excluded")).alias("times_added"),
+        )
+        .where("topping_id is not null")
+    )
+
+
 def daily_order_summary(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per order day: lines, orders, customers, delivered and cancelled orders.
 
@@ -273,6 +300,10 @@ def run_items_with_both_changes(spark: SparkSession, tables_dir: str) -> DataFra
     return items_with_both_changes(*_read(spark, tables_dir, "customer_orders", "runner_orders"))
 
 
+def run_topping_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topping_change_counts(*_read(spark, tables_dir, "customer_orders"))
+
+
 def run_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume_by_hour(*_read(spark, tables_dir, "customer_orders"))
 

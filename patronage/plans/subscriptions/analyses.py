@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import (
+    money,
     as_date,
     month_start,
     percent_half_up,
@@ -287,6 +288,30 @@ def plan_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def subscriber_lifetime_value(
+    subscriptions: DataFrame, plans: DataFrame, as_of: str = AS_OF
+) -> DataFrame:
+    """Revenue of every subscriber known by ``as_of``: plan prices earned while plans were in force.
+
+    A price is earned on the start date and again every month after it, or every
+    year on the annual plan.  The number of times follows from the dates.
+    """
+    day = F.to_date(F.lit(as_of))
+    last = F.least(day, F.date_sub("end_date", 1))  # least() passes over a missing end
+    months = month_index(last) - month_index(F.col("start_date"))
+    months -= F.when(F.add_months("start_date", months) > last, 1).otherwise(0)
+    step = F.when(F.col("plan_id") == PRO_ANNUAL, 12).otherwise(1)
+    times = F.when(last >= F.col("start_date"), F.floor(months / step) + 1).otherwise(0)
+    earned = F.coalesce(F.col("price") * times, F.lit(0))
+    return (
+        _periods(subscriptions)
+        .where(F.col("start_date") <= day)
+        .join(plans.select("plan_id", "price"), "plan_id", "left")
+        .groupBy("customer_id")
+        .agg(money(F.sum(earned)).alias("lifetime_value"))
+    )
+
+
 def monthly_plan_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Subscribers per known plan in force at every month end of the data's span."""
     # One scalar subquery yields both month bounds, so the bounds scan runs once.
@@ -441,14 +466,9 @@ def journey_descriptions(
     )
 
 
-def approx_total_customers(
-    subscriptions: DataFrame, rsd: float = 0.008, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct subscribers (HyperLogLog++, relative error about ``rsd``).
-
-    Below ``exact_below`` subscribers the count is exact.
-    """
-    return approx_distinct(subscriptions, [], "customer_id", "no_of_customers", rsd, exact_below)
+def approx_total_customers(subscriptions: DataFrame) -> DataFrame:
+    """Estimated distinct subscribers, 0 for an empty table."""
+    return subscriptions.agg(approx_distinct("customer_id").alias("no_of_customers"))
 
 
 # Runners: read the inputs from a tables folder and run one analysis.
@@ -556,5 +576,9 @@ def run_journey_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journey_descriptions(*_read(spark, tables_dir, "subscriptions", "plans"))
 
 
+def run_subscriber_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriber_lifetime_value(*_read(spark, tables_dir, "subscriptions", "plans"))
+
+
 def run_approx_total_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_total_customers(*_read(spark, tables_dir, "subscriptions"))

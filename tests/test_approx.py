@@ -38,6 +38,20 @@ def test_daily_buyers_within_five_percent_and_exact_days(spark, folder):
         assert abs(est[day] - n) <= 0.05 * n
 
 
+def test_many_buyers_in_a_day_and_an_empty_table(spark):
+    """Far more different ids than any stored day has."""
+    many = spark.range(300_000).selectExpr(
+        "concat('C', id % 150000) AS customer_id", "date'2021-01-01' + cast(id % 2 AS int) AS order_date",
+        "id AS product_id",
+    )
+    exact = many.groupBy("order_date").agg(F.count_distinct("customer_id")).collect()
+    found = dict(loy.approx_daily_distinct_buyers(many).collect())
+    assert found == {d: pytest.approx(n, rel=0.05) for d, n in exact}
+    ids = spark.range(400_000).withColumnRenamed("id", "customer_id")
+    assert sub.approx_total_customers(ids).first()[0] == pytest.approx(400_000, rel=0.02)
+    assert [tuple(r) for r in sub.approx_total_customers(ids.limit(0)).collect()] == [(0.0,)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_pickup_quantiles_are_near_the_exact_rank(spark, folder):
     lines = read_table(spark, tables_dir(folder), "customer_orders")

@@ -162,36 +162,29 @@ def test_in_force_at_month_ends_matches_brute_force(spark):
     assert month_index(F.lit(dt.date(2020, 3, 4))) is not None
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from patronage.operators import hot_keys, skew_split_join
-
-    rng = random.Random(3)
-    # One key holds most rows; some keys have no match; one large-side key is null.
-    large = [("hot", i) for i in range(500)] + [(f"k{rng.randint(0, 60)}", i) for i in range(300)]
-    large += [(None, 999)]
-    keyed = [(f"k{i}", i * 10) for i in range(0, 60, 2)] + [("hot", -1), ("unused", 5)]
-    big = spark.createDataFrame(large, "k string, v int")
-    dim = spark.createDataFrame(keyed, "k string, w int")
-    assert [r.k for r in hot_keys(big, "k", 0.1).collect()] == ["hot"]
-
-    def key(r):
-        return tuple(str(x) for x in r)
-
-    for how in ("inner", "left"):
-        got = sorted(skew_split_join(big, dim, "k", how, hot_fraction=0.1).collect(), key=key)
-        expected = sorted(big.join(dim, "k", how).collect(), key=key)
-        assert got == expected
-
-
-def test_hot_keys_find_the_walk_in_id_on_real_tables(spark):
-    from patronage.operators import hot_keys
-    from patronage.sources import read_table
-    from tests.conftest import tables_dir
-
-    purchases = read_table(spark, tables_dir("sf0.01"), "purchases")
-    hot = [r.customer_id for r in hot_keys(purchases, "customer_id", 0.001, 0.01).collect()]
-    assert "WALK-IN" in hot
-    assert len(hot) <= 1000
-    # Without sampling the set is exact and still within the bound.
-    exact = [r.customer_id for r in hot_keys(purchases, "customer_id", 0.05).collect()]
-    assert exact == ["WALK-IN"]
+def test_walk_in_sales_are_split_over_tasks(spark):
+    """A third of the purchases share one customer id; adaptive execution splits their partition."""
+    from patronage.plans.loyalty.analyses import purchases_with_membership
+
+    rng = random.Random(1)
+    rows = [("WALK-IN" if i % 3 == 0 else f"c{i}", dt.date(2021, 1, 1), rng.getrandbits(60)) for i in range(30_000)]
+    purchases = spark.createDataFrame(rows, "customer_id string, order_date date, product_id long")
+    menu = spark.createDataFrame([(1, "a", None)], "product_id long, product_name string, price decimal(12,2)")
+    members = spark.createDataFrame([(f"c{i}", dt.date(2020, 1, 1)) for i in range(9000)], "customer_id string, join_date date")
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        found = purchases_with_membership(purchases.repartition(16), menu, members)
+        assert len(found.collect()) == len(rows)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
