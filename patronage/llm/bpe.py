@@ -35,8 +35,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of text that share one word list; a longer document is a block of its own.
 BLOCK_CHARS = 8_000_000
 
+_GAP = b"\xff"  # stands between words; no UTF-8 text contains it
+
 _SPLIT_ROWS = pa.schema(
-    [("key", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.binary()), ("words", pa.list_(pa.string()))]
+    [("key", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())]
 )
 _ID_ROWS = pa.schema(
     [("key", pa.int64()), ("numbers", pa.binary()), ("lengths", pa.binary()), ("ids", pa.binary())]
@@ -76,17 +78,20 @@ def _split(pattern: str, buckets: int):
 
     def block_rows(docs: list[tuple[int | None, bytes]], words: _WordList) -> pa.RecordBatch:
         name = xxhash.xxh64()
-        lists: dict[int, tuple[list[int], list[str]]] = {}
+        lists: dict[int, tuple[list[int], list[bytes]]] = {}
         for word, number in words.items():
             raw = word.encode()
             name.update(raw)
             numbers, members = lists.setdefault(xxhash.xxh32_intdigest(raw) % buckets, ([], []))
             numbers.append(number)
-            members.append(word)
+            members.append(raw)
         block = name.intdigest() - (1 << 63)
         rows = [(block, doc_id, numbers, None) for doc_id, numbers in docs]
         # In word-list rows the block stands in the doc_id column.
-        rows += [(bucket, block, _pack(n), m) for bucket, (n, m) in lists.items()]
+        rows += [
+            (bucket, block, _pack(numbers), zlib.compress(_GAP.join(members), 1))
+            for bucket, (numbers, members) in lists.items()
+        ]
         return pa.RecordBatch.from_arrays(
             [pa.array(column, t) for column, t in zip(zip(*rows), _SPLIT_ROWS.types)],
             schema=_SPLIT_ROWS,
@@ -117,16 +122,16 @@ def _encode_words(ranks, pattern: str):
         encoding = tiktoken.Encoding(
             "ranks", pat_str=pattern, mergeable_ranks=parse_ranks(ranks.value), special_tokens={}
         )
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
             rows = []
             for block, numbers, words in zip(*(batch.column(i) for i in (1, 2, 3))):
                 if not words.is_valid:
                     continue
                 ids = []
-                for word in words.as_py():
+                for word in zlib.decompress(words.as_py()).split(_GAP):
                     if word not in known:
-                        known[word] = encoding.encode_ordinary(word)
+                        known[word] = encoding.encode_ordinary(word.decode())
                     ids.append(known[word])
                 flat = [i for own in ids for i in own]
                 rows.append((block.as_py(), numbers.as_py(), _pack([*map(len, ids)]), _pack(flat)))
@@ -175,7 +180,7 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, pattern: str
     width = shuffle_partitions(spark)
     split = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_split(pattern, 4 * width), "key long, doc_id long, numbers binary, words array<string>")
+        .mapInArrow(_split(pattern, 4 * width), "key long, doc_id long, numbers binary, words binary")
         .repartition(width, "key")
     )
     ids = split.mapInArrow(
