@@ -5,8 +5,9 @@ A document is then expected in the mix ``target / source size`` times.  Running
 totals of these expectations are laid out per source, shifted by one random
 offset, and a document is taken once for every whole number its stretch
 crosses.  The taken count of any run of documents is so within one of its
-expectation; as documents are laid out by size, the words taken stay near the
-target too.
+expectation, and documents are laid out by size.  What one long document more or
+less does to a small source is made up for by the others: long documents are
+drawn first, and the rest is expected to fill what is left of the target.
 
 Running totals are built in two levels, so that a source holding most of the
 corpus is spread over many tasks: documents are ranked inside small cells of a
@@ -17,13 +18,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.common import read, same
 
 WORD = r"[^\x20\x09-\x0D]+"
 LANES = 32
+#: Bands per doubling of the size.
+BANDS = 8
+#: Documents above this share of their source's target are drawn first.
+LONG = 0.05
 
 
 def source_targets(
@@ -82,33 +87,51 @@ def sample_copies(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = (
         docs.select("doc_id", "source", size.alias("size"))
-        .withColumn("band", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
+        .withColumn("band", _band(F.col("size")))
         .withColumn("lane", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(LANES)).cast("int"))
         .checkpoint()  # ids and sizes only: the texts are read once
     )
-    cells = sized.groupBy("source", "band", "lane").agg(
+    cells = sized.groupBy(*[F.col(c).alias(f"c_{c}") for c in ("source", "band", "lane")]).agg(
         F.count("*").alias("cell_docs"), F.sum("size").alias("cell_size")
     )
-    targets = source_targets(
-        cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), share, cap, weights
+    sizes = cells.groupBy(F.col("c_source").alias("source")).agg(F.sum("cell_size").alias("source_size"))
+    targets = source_targets(sizes, share, cap, weights).withColumnRenamed("source", "t_source")
+    long = F.col("c_band") > _band(LONG * F.col("target"))
+    kind = Window.partitionBy("c_source", "long")
+    earlier = kind.orderBy(F.desc("c_band"), "c_lane").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (
+        cells.join(targets, same(F.col("c_source"), F.col("t_source")))
+        .withColumn("long", long)
+        .withColumn("docs_before", F.coalesce(F.sum("cell_docs").over(earlier), F.lit(0)))
+        .withColumn("kind_size", F.sum("cell_size").over(kind))
+        .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+        .select("c_source", "c_band", "c_lane", "docs_before", "long", "kind_size", "rate", "source_size", "target")
+        .checkpoint()  # a few thousand rows a source at most
     )
-    earlier = (
-        Window.partitionBy("source")
-        .orderBy(F.desc("band"), "lane")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    drawn = (
+        _draw(sized, cells.where("long"), seed)
+        .groupBy(F.col("source").alias("d_source"))
+        .agg(F.sum("taken").alias("drawn"))
     )
-    cells = cells.withColumn(
-        "docs_before", F.coalesce(F.sum("cell_docs").over(earlier), F.lit(0))
-    ).select(*[F.col(c).alias(f"c_{c}") for c in ("source", "band", "lane")], "docs_before")
-    targets = targets.withColumnRenamed("source", "t_source")
-    cells = cells.join(targets, same(F.col("c_source"), F.col("t_source")))
+    left = F.try_divide(F.col("target") - F.coalesce("drawn", F.lit(0)), F.col("kind_size"))
+    rest = F.greatest(F.lit(0.0), F.least(F.lit(cap), F.coalesce(left, F.lit(0.0))))
+    cells = cells.join(drawn, same(F.col("c_source"), F.col("d_source")), "left").withColumn(
+        "rate", F.when(F.col("long"), F.col("rate")).otherwise(rest)
+    )
+    return _draw(sized, cells, seed).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def _band(size: Column) -> Column:
+    return F.floor(BANDS * F.log2(size + 1)).cast("int")
+
 
+def _draw(sized: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
+    """Copies of the documents in ``cells``, each cell with its rate and the documents before it."""
     in_cell = Window.partitionBy("source", "band", "lane").orderBy(F.desc("size"), "doc_id")
     rank = F.col("docs_before") + F.col("rank")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A multiple of 1/1024 keeps whole-number rates exact.
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) / 1024
-    crossed = F.floor(rank * rate + offset) - F.floor((rank - 1) * rate + offset)
+    crossed = F.floor(rank * F.col("rate") + offset) - F.floor((rank - 1) * F.col("rate") + offset)
     return (
         sized.withColumn("rank", F.row_number().over(in_cell))
         .join(
@@ -119,7 +142,6 @@ def sample_copies(
         )
         .withColumn("copies", crossed)
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select("doc_id", "size", "source_size", "target", "taken", "copies")
     )
 
 

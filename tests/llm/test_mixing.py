@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm.mixing import sample_copies, source_targets
 from tests.llm.conftest import SCHEMA, odd_rows, words
@@ -45,8 +47,6 @@ def test_every_row_is_sampled(odd_documents):
 
 
 def test_words_taken_come_near_the_targets(spark):
-    import random
-
     rng = random.Random(1)
     rows = [
         (i, words(rng, rng.randint(5, 300)), "en", "hot" if i % 3 == 0 else f"s{i % 7}", 1)
@@ -62,6 +62,17 @@ def test_words_taken_come_near_the_targets(spark):
         assert taken[s] == pytest.approx(t, rel=0.02)
 
 
+def test_long_documents_in_small_sources_are_made_up_for(spark):
+    rng = random.Random(3)
+    rows = []
+    for s in range(12):
+        sizes = [rng.randint(20, 200) for _ in range(60)] + [rng.randint(2000, 4000)]
+        rows += [(100 * s + i, words(rng, n), "en", f"s{s:02}", 1) for i, n in enumerate(sizes)]
+    found = sample_copies(spark.createDataFrame(rows, SCHEMA)).groupBy((F.col("doc_id") / 100).cast("int"))
+    for r in found.agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert r["taken"] == pytest.approx(r["target"], rel=0.03)
+
+
 def test_empty_table_and_empty_texts(spark, no_documents):
     assert sample_copies(no_documents).count() == 0
     blank = spark.createDataFrame([(1, None, "en", None, 0), (2, " ", "en", "a", 1)], SCHEMA)
