@@ -205,3 +205,26 @@ def test_top_products_ranks_and_limits(spark):
     out = [tuple(r) for r in a.top_products(sales, menu, k=5).orderBy("rank_no").collect()]
     assert [r[0] for r in out] == [1, 2, 3, 4, 5]
     assert [r[1] for r in out] == [3, 7, 11, 2, 6]
+
+
+def test_months_products_and_membership(tables):
+    """Sums by hand: u1 spends 10 before joining and 30 after, u3's product 9 is not on the menu."""
+    sales, menu, members = tables
+    jan, feb, money = d("2021-01-01"), d("2021-02-01"), Decimal
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(a.monthly_customer_spend(sales, menu)) == [
+        ("u1", jan, 6, money(40)), ("u2", jan, 1, money(4)), ("u2", feb, 1, money(6)), ("u3", jan, 1, money(10))
+    ]
+    assert rows(a.product_sales_by_month(sales, menu)) == [
+        (1, jan, "sushi", 3, money(30)), (2, jan, "soup", 3, money(12)),
+        (3, jan, "rice", 2, money(12)), (3, feb, "rice", 1, money(6)),
+    ]
+    assert rows(a.member_spend_by_month(sales, menu, members)) == [
+        (jan, "N", 3, money(20)), (jan, "Y", 5, money(34)), (feb, "Y", 1, money(6))
+    ]
+    assert rows(a.member_join_lag(sales, menu, members)) == [
+        ("u1", d("2021-01-05"), d("2021-01-10"), 5, 2, money(10))
+    ]

@@ -75,7 +75,7 @@ def test_volumes(tables):
     lines, _, _, _ = tables
     assert rows(o.volume_by_hour(lines)) == [(10, 3), (12, 2), (23, 1)]
     assert rows(o.volume_by_weekday(lines)) == [("Mon", 2), ("Thu", 1), ("Tue", 1), ("Wed", 2)]
-    assert sum(r[2] for r in rows(o.hour_weekday_volume(lines))) == 6
+    assert rows(o.hour_weekday_volume(lines)) == [("Mon", 10, 2), ("Thu", 10, 1), ("Tue", 23, 1), ("Wed", 12, 2)]
 
 
 def test_weekly_signups_label_and_anchor(tables):
@@ -180,3 +180,15 @@ def test_clean_lines_keep_every_row_and_flag_presence(spark, tables):
     assert flags[(6, 9)] == (True, False, None)
     assert flags[(1, 2)] == (True, True, "spicy")
     assert flags[(4, 1)] == (False, False, "plain")
+
+
+def test_deliveries_by_month_band_and_week(tables):
+    """Two deliveries: 12 km in 30 minutes, and 4.5 km in 15; the week starts on a Friday."""
+    lines, runs, _, _ = tables
+    assert rows(dlv.runner_monthly_deliveries(runs)) == [(1, dt.date(2021, 3, 1), 2, 16.5, 22.5)]
+    assert rows(dlv.speed_by_duration_band(runs)) == [("10-19", 10, 1, 0.3), ("30-39", 30, 1, 0.4)]
+    week = dt.date(2021, 2, 26)
+    first, second = rows(dlv.runner_weekly_scorecard(lines, runs))
+    assert first[:5] == (1, week, 4, 2, 1) and first[6] == 14.5
+    assert float(first[5]) == pytest.approx(66.7, abs=0.05)
+    assert second[:5] == (2, week, 1, 0, 1) and float(second[5]) == 0 and second[6] is None

@@ -15,7 +15,7 @@ from patronage.plans.loyalty import jobs as loyalty_jobs
 from patronage.plans.orders import jobs as orders_jobs
 from patronage.plans.subscriptions import analyses as sub
 from patronage.plans.subscriptions import jobs as subscription_jobs
-from patronage.sources import SchemaMismatch, read_table
+from patronage.sources import SchemaMismatch, read_table, write_results
 from tests.conftest import tables_dir
 
 SF = "sf0.01"
@@ -169,3 +169,25 @@ def test_loyalty_report_ranking_equals_the_analysis(spark):
     written = sorted(spark.read.parquet(os.path.join(out, "member_purchase_ranking")).collect(), key=key)
     direct = sorted(loy.member_purchase_ranking(purchases, menu, members).collect(), key=key)
     assert written == direct
+
+
+def test_order_holds_across_several_files(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = fresh_dir()
+    purchases, menu, members = (
+        read_table(spark, tables_dir("sf0.001"), n) for n in ("purchases", "menu", "members")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_results(spark, [("flagged", loy.purchases_with_membership(purchases, menu, members))], out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(os.path.join(out, "flagged", "part-*")))
+    assert len(files) > 1
+    found = [r for f in files for r in pq.read_table(f).to_pylist()]
+    assert len(found) == purchases.count()
+    keys = [(r["customer_id"], r["order_date"] is None, str(r["order_date"]), -(r["price"] or -1)) for r in found]
+    assert keys == sorted(keys)
