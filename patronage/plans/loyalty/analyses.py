@@ -110,13 +110,55 @@ def favorite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def _daily_first_names(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """One row per customer and dated day: the smallest item name bought that day."""
+def customer_days(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS_ITEM) -> DataFrame:
+    """One row per customer and purchase day, which most analyses here can be computed from.
+
+    ``items``, ``spent``, ``bonus_spent`` and ``first_name`` (the smallest item name)
+    cover products on the menu; a day with none has 0 items.  Rows without a date
+    form a day of their own.
+    """
+    is_bonus = F.col("product_name") == F.lit(bonus_item)
     return (
-        priced(purchases, menu)
-        .where(F.col("order_date").isNotNull())
+        purchases.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
         .groupBy("customer_id", "order_date")
-        .agg(F.min("product_name").alias("first_name"))
+        .agg(
+            F.count("product_name").alias("items"),
+            F.sum("price").alias("spent"),
+            F.sum(F.when(is_bonus, F.col("price"))).alias("bonus_spent"),
+            F.min("product_name").alias("first_name"),
+        )
+    )
+
+
+def spend_of_days(days: DataFrame) -> DataFrame:
+    """:func:`customer_spend` from :func:`customer_days`."""
+    totals = days.where("items > 0").groupBy("customer_id").agg(money(F.sum("spent")).alias("total_spent"))
+    return totals.orderBy(F.desc("total_spent"))
+
+
+def visits_of_days(days: DataFrame) -> DataFrame:
+    """:func:`customer_visit_days` from :func:`customer_days`."""
+    visits = days.groupBy("customer_id").agg(F.count("order_date").alias("total_visits"))
+    return visits.orderBy(F.desc("total_visits"))
+
+
+def first_item_of_days(days: DataFrame) -> DataFrame:
+    """:func:`first_item` from :func:`customer_days`."""
+    return first_per_key(
+        days.where("items > 0"),
+        ["customer_id"],
+        [F.col("order_date").isNull(), F.col("order_date")],
+        {"product_name": "first_name", "first_order_date": "order_date"},
+    )
+
+
+def points_of_days(days: DataFrame, rate: int = POINTS_RATE, multiplier: int = POINTS_MULTIPLIER) -> DataFrame:
+    """:func:`loyalty_points` from :func:`customer_days`."""
+    extra = F.coalesce("bonus_spent", F.lit(0)) * (multiplier - 1)
+    return (
+        days.where("items > 0")
+        .groupBy("customer_id")
+        .agg(money(F.sum((F.col("spent") + extra) * rate)).alias("points"))
     )
 
 
@@ -124,8 +166,13 @@ def first_item_after_joining(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, inclusive: bool = True
 ) -> DataFrame:
     """Each member's earliest item on or after the join day; ties to the smallest name."""
+    return first_after_joining_of_days(customer_days(purchases, menu), members, inclusive)
+
+
+def first_after_joining_of_days(days: DataFrame, members: DataFrame, inclusive: bool = True) -> DataFrame:
+    """:func:`first_item_after_joining` from :func:`customer_days`."""
     days = events_relative_to(
-        _daily_first_names(purchases, menu),
+        days.where("items > 0"),
         members,
         "customer_id",
         "order_date",
@@ -145,8 +192,13 @@ def last_item_before_joining(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, inclusive: bool = True
 ) -> DataFrame:
     """Each member's latest item up to the join day (inclusive by default)."""
+    return last_before_joining_of_days(customer_days(purchases, menu), members, inclusive)
+
+
+def last_before_joining_of_days(days: DataFrame, members: DataFrame, inclusive: bool = True) -> DataFrame:
+    """:func:`last_item_before_joining` from :func:`customer_days`."""
     days = events_relative_to(
-        _daily_first_names(purchases, menu),
+        days.where("items > 0"),
         members,
         "customer_id",
         "order_date",
@@ -166,17 +218,16 @@ def spend_before_joining(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, inclusive: bool = True
 ) -> DataFrame:
     """Items bought and amount spent per member up to the join day."""
-    daily = (
-        priced(purchases, menu)
-        .where(F.col("order_date").isNotNull())
-        .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("n"), F.sum("price").alias("spent"))
-    )
-    days = events_relative_to(
-        daily, members, "customer_id", "order_date", "join_date", "before", inclusive
+    return spend_before_joining_of_days(customer_days(purchases, menu), members, inclusive)
+
+
+def spend_before_joining_of_days(days: DataFrame, members: DataFrame, inclusive: bool = True) -> DataFrame:
+    """:func:`spend_before_joining` from :func:`customer_days`."""
+    before = events_relative_to(
+        days.where("items > 0"), members, "customer_id", "order_date", "join_date", "before", inclusive
     )
-    return days.groupBy("customer_id").agg(
-        F.sum("n").alias("items_bought"), money(F.sum("spent")).alias("total_spent")
+    return before.groupBy("customer_id").agg(
+        F.sum("items").alias("items_bought"), money(F.sum("spent")).alias("total_spent")
     )
 
 
@@ -214,27 +265,29 @@ def promo_points(
     Pre-join purchases in the month count at the normal rates; the bonus item
     and the promotion never stack.
     """
+    days = customer_days(purchases, menu, bonus_item)
+    return promo_points_of_days(days, members, month, promo_days, rate, multiplier)
+
+
+def promo_points_of_days(
+    days: DataFrame,
+    members: DataFrame,
+    month: str | dt.date = PROMO_MONTH,
+    promo_days: int = PROMO_DAYS,
+    rate: int = POINTS_RATE,
+    multiplier: int = POINTS_MULTIPLIER,
+) -> DataFrame:
+    """:func:`promo_points` from :func:`customer_days`."""
     lo, hi = month_range(month)
-    daily = (
-        priced(purchases, menu)
-        .where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi)))
-        .groupBy(
-            "customer_id",
-            "order_date",
-            (F.col("product_name") == F.lit(bonus_item)).alias("is_bonus"),
-        )
-        .agg(F.sum("price").alias("spent"))
-    )
     in_promo = (F.col("order_date") >= F.col("join_date")) & (
         F.col("order_date") <= F.date_add(F.col("join_date"), promo_days - 1)
     )
-    factor = (
-        F.when(in_promo | F.col("is_bonus"), F.lit(rate * multiplier)).otherwise(F.lit(rate))
-    )
+    doubled = F.when(in_promo, F.col("spent")).otherwise(F.coalesce("bonus_spent", F.lit(0)))
     return (
-        daily.join(members.select("customer_id", "join_date"), "customer_id")
+        days.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi)) & (F.col("items") > 0))
+        .join(members.select("customer_id", "join_date"), "customer_id")
         .groupBy("customer_id")
-        .agg(money(F.sum(F.col("spent") * factor)).alias("points"))
+        .agg(money(F.sum((F.col("spent") + doubled * (multiplier - 1)) * rate)).alias("points"))
         .orderBy(F.desc("points"))
     )
 

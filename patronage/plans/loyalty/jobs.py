@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import patronage
 from patronage.plans.loyalty import analyses as a
-from patronage.sources import job_dir, read_tables, write_results
+from patronage.sources import job_dir, read_tables, write_results, write_table
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None) -> str:
@@ -28,17 +28,19 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     out = _out(spark, "loyalty_report", tables_dir, output_dir)
     purchases, menu, members = read_tables(spark, tables_dir, ["purchases", "menu", "members"])
+    # Eight of the analyses need no more than a row per customer and day.
+    days = spark.read.parquet(write_table(a.customer_days(purchases, menu), os.path.join(out, "_shared", "days")))
     results = [
-        ("customer_spend", a.customer_spend(purchases, menu)),
-        ("customer_visit_days", a.customer_visit_days(purchases)),
-        ("first_item", a.first_item(purchases, menu)),
+        ("customer_spend", a.spend_of_days(days)),
+        ("customer_visit_days", a.visits_of_days(days)),
+        ("first_item", a.first_item_of_days(days)),
         ("top_item_by_customer", a.top_item_by_customer(purchases, menu)),
         ("favorite_item", a.favorite_item(purchases, menu)),
-        ("first_item_after_joining", a.first_item_after_joining(purchases, menu, members)),
-        ("last_item_before_joining", a.last_item_before_joining(purchases, menu, members)),
-        ("spend_before_joining", a.spend_before_joining(purchases, menu, members)),
-        ("loyalty_points", a.loyalty_points(purchases, menu)),
-        ("promo_points", a.promo_points(purchases, menu, members)),
+        ("first_item_after_joining", a.first_after_joining_of_days(days, members)),
+        ("last_item_before_joining", a.last_before_joining_of_days(days, members)),
+        ("spend_before_joining", a.spend_before_joining_of_days(days, members)),
+        ("loyalty_points", a.points_of_days(days)),
+        ("promo_points", a.promo_points_of_days(days, members)),
         ("purchases_with_membership", a.purchases_with_membership(purchases, menu, members)),
         ("member_purchase_ranking", a.member_purchase_ranking(purchases, menu, members)),
     ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,20 +156,17 @@ def test_order_and_delivery_reports_equal_the_analyses(spark):
     assert got == sorted(tuple(r) for r in dlv.prep_time_by_order_size(lines, runs).collect())
 
 
-def test_loyalty_report_ranking_equals_the_analysis(spark):
-    purchases = read_table(spark, tables_dir("odd"), "purchases")
-    menu = read_table(spark, tables_dir("odd"), "menu")
-    members = read_table(spark, tables_dir("odd"), "members")
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_loyalty_report_tables_equal_the_analyses(spark, folder):
     out = fresh_dir()
-    counts = {r.analysis: r.rows for r in loyalty_jobs.loyalty_report(spark, tables_dir("odd"), out).collect()}
-    assert len(counts) == 12
-
-    def key(r):
-        return tuple(str(x) for x in r)
+    written = [r.analysis for r in loyalty_jobs.loyalty_report(spark, tables_dir(folder), out).collect()]
+    assert len(written) == 12
+    for name in written:
+        found = spark.read.parquet(os.path.join(out, name))
+        direct = getattr(loy, f"run_{name}")(spark, tables_dir(folder))
+        assert found.columns == direct.columns
+        assert Counter(found.collect()) == Counter(direct.collect()), name
 
-    written = sorted(spark.read.parquet(os.path.join(out, "member_purchase_ranking")).collect(), key=key)
-    direct = sorted(loy.member_purchase_ranking(purchases, menu, members).collect(), key=key)
-    assert written == direct
 
 
 def test_order_holds_across_several_files(spark):
