@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -31,12 +33,13 @@ def write_table(df: DataFrame, path: str, order_by: list[Column] | None = None)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none; callers that run locally (tests, examples)
-    set one first.
+    A session without one gets a temporary folder when it runs in this process
+    alone; on a cluster other machines would not see that, so there it is an error.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not found and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        found = tempfile.mkdtemp(prefix="patronage-")
+        spark.sparkContext.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
