@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.sources.sinks import shared_dir
+
 #: A table of at most this many narrow rows may be broadcast.
 BROADCAST_ROWS = 100_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table, in a session that has a folder for the checkpoints of the operators."""
+    shared_dir(spark)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
