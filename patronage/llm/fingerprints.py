@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +52,10 @@ def merge(sketches: list[np.ndarray], fraction: float = FRACTION) -> np.ndarray:
 def fingerprint(text: Column) -> Column:
     """A text's sketch as one string, twelve hexadecimal digits per hash in ascending order."""
 
-    @F.pandas_udf("string")
-    def printed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([print_hashes(sketch(t)) for t in batch], dtype=object)
+    @F.arrow_udf("string")
+    def printed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:  # one text at a time leaves the Arrow buffers
+            yield pa.array([print_hashes(sketch(t.as_py())) for t in batch], pa.string())
 
     return printed(text)
 
@@ -79,10 +79,10 @@ def containment(left: Column, right: Column) -> Column:
     Null when a fingerprint is null.
     """
 
-    @F.pandas_udf("double")
-    def shared(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def shared(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in pairs:
-            yield pd.Series([_share(x, y) for x, y in zip(a, b)], dtype="float64")
+            yield pa.array([_share(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
     return shared(left, right)
 
