@@ -55,8 +55,10 @@ def phrase_places(text: Column, phrases: dict[str, str] = PHRASES) -> dict[str,
     counts, firsts, lasts, labels = [], [], [], []
     for phrase, label in phrases.items():
         parts = phrase.split()
-        pattern = f"(?i)(?<=^|[{_BETWEEN}])" + f"[{_BETWEEN}]+".join(parts) + f"(?=$|[{_BETWEEN}])"
-        count = F.regexp_count(text, F.lit(pattern))
+        in_a_row = f"[{_BETWEEN}]+".join(parts)
+        pattern = f"(?i)(?<=^|[{_BETWEEN}]){in_a_row}(?=$|[{_BETWEEN}])"
+        # Most texts lack the words; that is found out faster without looking behind every character.
+        count = F.when(text.rlike(f"(?i){in_a_row}"), F.regexp_count(text, F.lit(pattern))).otherwise(0)
         # The text around the places: what precedes the first and follows the last.
         around = F.split(text, pattern, -1)
         counts.append(count)
