@@ -4,8 +4,9 @@ A document breaks a rule when it is too short, repeats itself, is full of
 symbols or repeats its lines.  One bad page says little about its host, and a
 host with few pages says little about itself, so host failure rates are shrunk
 towards the rate of all hosts with a beta prior fitted to the hosts (method of
-moments).  A host whose shrunk rate is above the limit loses all its documents;
-other documents stand or fall by the two strict rules alone.
+moments).  A host whose shrunk rate is above the limit loses all its documents.
+Elsewhere short and repetitive documents go, and so do those full of symbols or
+repeated lines, unless they are barely over the limit and their host hardly ever fails.
 """
 
 from __future__ import annotations
@@ -27,13 +28,18 @@ STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the quality rules; a host is rejected above ``host_rate``."""
+    """Limits of the quality rules; a host is rejected above ``host_rate``.
+
+    A host up to ``trusted_rate`` may exceed the symbol and line limits ``leeway`` times.
+    """
 
     min_words: int = 50
     repeat_percent: int = 50
     symbols_per_word: float = 0.5
     dup_lines_per_100_words: float = 5.0
     host_rate: float = 0.8
+    trusted_rate: float = 0.05
+    leeway: float = 2.0
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -78,6 +84,13 @@ def _stats(text_col: str) -> Column:
     return stats(text_col)
 
 
+def _cluttered(rules: Rules, times: float = 1.0) -> Column:
+    """Whether symbols or repeated lines exceed ``times`` their limit."""
+    return (F.col("n_symbols") > times * rules.symbols_per_word * F.col("n_words")) | (
+        100 * F.col("n_dup_lines") > times * rules.dup_lines_per_100_words * F.col("n_words")
+    )
+
+
 def judge_documents(
     docs: DataFrame,
     rules: Rules = Rules(),
@@ -98,17 +111,14 @@ def judge_documents(
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.repeat_percent * F.col("n_words")
     )
-    failed = (
-        F.col("base_failed")
-        | (F.col("n_symbols") > rules.symbols_per_word * F.col("n_words"))
-        | (100 * F.col("n_dup_lines") > rules.dup_lines_per_100_words * F.col("n_words"))
-    )
+    failed = F.col("base_failed") | _cluttered(rules)
     # The numbers are small beside the texts: keep them, so that texts are read once.
     stats = stats.withColumn("base_failed", base_failed).withColumn("failed", failed).checkpoint()
     hosts = host_rates(stats).select(F.col("host").alias("of_host"), "host_rate")
+    limit = F.when(_cluttered(rules, rules.leeway), -1.0).when(F.col("failed"), rules.trusted_rate)
     return (
         stats.join(broadcast_if_small(hosts), same(F.col("host"), F.col("of_host")), "left")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= rules.host_rate))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= limit.otherwise(rules.host_rate)))
         .select("doc_id", *STATS, "base_failed", "kept", "host_rate")
     )
 

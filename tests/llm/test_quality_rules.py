@@ -64,3 +64,18 @@ def test_a_bad_host_loses_its_good_documents(spark):
     rows += [(1000 + i, good, "en", "fine", 1) for i in range(200)]
     kept = judge_documents(spark.createDataFrame(rows, SCHEMA), Rules()).where("kept").collect()
     assert {r["doc_id"] for r in kept} == {1000 + i for i in range(200)}
+
+
+def test_cluttered_documents_go_and_clean_ones_of_their_host_stay(spark):
+    """Made-up texts; ``tidy`` hardly ever fails, every fourth document of ``mixed`` does."""
+    good = " ".join(f"w{i}" for i in range(80))
+    junk = " ".join(f"w{i}$$$" for i in range(80))
+    lines = "\n".join([*(f"w{i} v{i} x{i}" for i in range(25)), *["-"] * 12])
+    slightly = good + " " + "#" * 60
+    rows = [(i, good, "en", "tidy", 1) for i in range(400)] + [(1000 + i, good, "en", "mixed", 1) for i in range(90)]
+    rows += [(2000 + i, junk, "en", "mixed", 1) for i in range(30)]
+    rows += [(3000, junk, "en", "tidy", 1), (3001, slightly, "en", "mixed", 1), (3002, lines, "en", "mixed", 1)]
+    rows += [(4000, slightly, "en", "tidy", 1)]
+    judged = judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {*range(2000, 2030), 3000, 3001, 3002}
