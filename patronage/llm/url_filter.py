@@ -1,7 +1,7 @@
 """Judging URLs by a list of hosts and paths.
 
 A listed entry is a host with the start of a path, such as ``example.com/de/``;
-it fits that host and its subdomains.  Lists run to millions of entries while few
+it fits that host and its subdomains.  A host alone fits whatever the path, also none.  Lists run to millions of entries while few
 URLs are on them.  All entries a URL could fit (its parent hosts, with the
 beginnings of its path) are first looked up in a blocked Bloom filter, which
 every task holds: one cache line per entry.  What it lets through is joined
@@ -69,12 +69,12 @@ def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Host, path, deciding rule and verdict of every row of ``pages`` (page_id, url).
 
-    ``rules`` has entry (a host and the start of a path, from its slash) and
+    ``rules`` has entry (a host, or one with the start of a path, from its slash) and
     verdict.  URLs that no entry fits are allowed; a null url, or one without
     ``://``, has an empty host and path.  If an entry is listed twice, the smaller
     verdict counts.  Repeated rows stay; other columns are not looked at.
     """
-    rules = rules.where("entry like '%/%'").groupBy("entry").agg(F.min("verdict").alias("verdict")).checkpoint()
+    rules = rules.where("entry <> ''").groupBy("entry").agg(F.min("verdict").alias("verdict")).checkpoint()
     blocks = min(MAX_BLOCKS, max(1, rules.count() // 32))
     spark = pages.sparkSession
     table = spark.sparkContext.broadcast(build_filter(rules, blocks))

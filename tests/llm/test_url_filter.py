@@ -66,3 +66,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "entry string, verdict string")
     assert [r["verdict"] for r in judge_urls(pages, none).collect()] == ["allow", "allow"]
     assert judge_urls(pages.limit(0), none).count() == 0
+
+
+def test_a_host_alone_fits_all_its_pages(spark):
+    urls = ["http://a.net", "http://m.a.net?x", "http://a.net/b/c", "http://xa.net/", "http://a.net/ok/1", "http://net/"]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    listed = [("a.net", "block"), ("a.net/ok/", "allow"), ("", "block"), (None, "block")]
+    rows = judge_urls(pages, spark.createDataFrame(listed, "entry string, verdict string")).collect()
+    rules = {r["page_id"]: (r["rule"], r["verdict"]) for r in rows}
+    host, none = ("a.net", "block"), (None, "allow")
+    assert rules == {0: host, 1: host, 2: host, 3: none, 4: ("a.net/ok/", "allow"), 5: none}
