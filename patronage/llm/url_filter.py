@@ -6,16 +6,18 @@ URLs are on them.  All entries a URL could fit (its parent hosts, with the
 beginnings of its path) are first looked up in a blocked Bloom filter, which
 every task holds: one cache line per entry.  What it lets through is joined
 exactly with the list, so false hits fall away, and the longest entry decides.
+A block list of hosts and URLs decides where none of the rules fits.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.common import broadcast_if_small, read
@@ -28,6 +30,9 @@ RULES = {
     "org/fr/": "allow",
 }
 
+#: The block list that comes with the library.
+BLOCKED = os.path.join(os.path.dirname(__file__), "blocked_urls.txt")
+
 LANES = 8  # a block is eight 64-bit words, and an entry sets one bit in each
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: The filter is never larger; a longer list only lets more URLs through to the exact join.
@@ -66,15 +71,33 @@ def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
     return [h + start for h in hosts if h for start in starts]
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def _host_and_path(rest: Column) -> tuple[Column, Column]:
+    """Lower-case host, and path without query and fragment, of a URL behind its scheme."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), upper, lower)
+    return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
+
+
+def block_list(lines: DataFrame) -> DataFrame:
+    """Entries of a block list: column ``value`` has a host or URL a line, or a comment after ``#``."""
+    host, path = _host_and_path(F.regexp_replace(F.trim("value"), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""))
+    return lines.select(F.trim(F.concat(host, path)).alias("entry")).where("entry <> ''")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
     """Host, path, deciding rule and verdict of every row of ``pages`` (page_id, url).
 
     ``rules`` has entry (a host, or one with the start of a path, from its slash) and
-    verdict.  URLs that no entry fits are allowed; a null url, or one without
+    verdict.  ``blocked`` has further entries, which block where no rule fits; of
+    either kind the longest entry that fits decides.  URLs that no entry fits are allowed; a null url, or one without
     ``://``, has an empty host and path.  If an entry is listed twice, the smaller
     verdict counts.  Repeated rows stay; other columns are not looked at.
     """
-    rules = rules.where("entry <> ''").groupBy("entry").agg(F.min("verdict").alias("verdict")).checkpoint()
+    rules = rules.select("entry", "verdict", F.lit(True).alias("is_rule"))
+    if blocked is not None:
+        rules = rules.union(blocked.select("entry", F.lit("block"), F.lit(False)))
+    first = F.min(F.struct((~F.col("is_rule")).alias("listed"), "verdict"))
+    rules = rules.where("entry <> ''").groupBy("entry").agg(first.alias("first")).select("entry", "first.*").checkpoint()
     blocks = min(MAX_BLOCKS, max(1, rules.count() // 32))
     spark = pages.sparkSession
     table = spark.sparkContext.broadcast(build_filter(rules, blocks))
@@ -90,17 +113,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
             hits = iter(((table.value[block] & bits) == bits).all(axis=1).tolist())
             yield pd.Series([[e for e in own if next(hits)] for own in found], dtype=object)
 
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     url = F.coalesce("url", F.lit(""))
     rest = F.when(F.instr(url, "://") > 0, F.split(url, "://", 2)[1]).otherwise("")
-    host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), upper, lower)
+    host, path = _host_and_path(rest)
     judged = (
-        pages.select("page_id", host.alias("host"), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1).alias("path"))
+        pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("possible", possible("host", "path"))
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    longest = F.struct(F.length("entry"), F.length(F.substring_index("entry", "/", 1)), F.col("entry"))
+    longest = F.struct(~F.col("listed"), F.length("entry"), F.length(F.substring_index("entry", "/", 1)), F.col("entry"))
     decided = (
         judged.select("row", F.explode("possible").alias("entry"))
         .join(broadcast_if_small(rules), "entry")
@@ -119,4 +141,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on the url of every stored page."""
     rules = spark.createDataFrame([*RULES.items()], "entry string, verdict string")
-    return judge_urls(read(spark, tables_dir, "pages"), rules)
+    with open(BLOCKED, encoding="utf-8") as file:
+        lines = spark.createDataFrame([(line,) for line in file.read().splitlines()], "value string")
+    return judge_urls(read(spark, tables_dir, "pages"), rules, block_list(lines))

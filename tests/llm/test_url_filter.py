@@ -6,7 +6,7 @@ import random
 import pytest
 
 from patronage.llm import url_filter
-from patronage.llm.url_filter import RULES, build_filter, judge_urls
+from patronage.llm.url_filter import RULES, block_list, build_filter, judge_urls, page_verdicts
 
 
 def plain(url, rules):
@@ -76,3 +76,26 @@ def test_a_host_alone_fits_all_its_pages(spark):
     rules = {r["page_id"]: (r["rule"], r["verdict"]) for r in rows}
     host, none = ("a.net", "block"), (None, "allow")
     assert rules == {0: host, 1: host, 2: host, 3: none, 4: ("a.net/ok/", "allow"), 5: none}
+
+
+def test_the_block_list_decides_where_no_rule_fits(spark):
+    lines = ["# comment", "", " HTTPS://Bad.example.com/A/b?x=1#y ", "worse.com", "example.net", "net/"]
+    rules = spark.createDataFrame([("net/", "allow"), ("ok.worse.com/", "allow")], "entry string, verdict string")
+    expected = {
+        "http://bad.example.com/A/bc": ("bad.example.com/A/b", "block"),
+        "http://bad.example.com/a/b": (None, "allow"),
+        "http://m.worse.com": ("worse.com", "block"),
+        "http://ok.worse.com/": ("ok.worse.com/", "allow"),
+        "http://example.net/": ("net/", "allow"),  # a shorter rule goes before the list
+    }
+    pages = spark.createDataFrame([*enumerate(expected)], "page_id long, url string")
+    listed = block_list(spark.createDataFrame([(line,) for line in lines], "value string"))
+    rows = judge_urls(pages, rules, listed).orderBy("page_id").collect()
+    assert [(r["rule"], r["verdict"]) for r in rows] == [*expected.values()]
+
+
+def test_pages_of_listed_hosts_are_blocked(spark, tmp_path):
+    urls = ["http://m.casino-win.example.com/en/1", "http://free-bets.example.com", "http://fine.example.com/en/1"]
+    spark.createDataFrame([*enumerate(urls)], "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r["page_id"]: r["verdict"] for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {0: "block", 1: "block", 2: "allow"}
