@@ -2,8 +2,9 @@
 
 Two ways, both exact.  Fixed phrases are looked up where their words stand one
 after the other.  Longer notices, which people reword and cut, are found by a
-set-similarity join: a block of text (a line) matches a notice when it contains
-at least ``threshold`` of the notice's different words.
+set-similarity join: a block of text matches a notice when it contains at least
+``threshold`` of the notice's different words.  Notices are wrapped anywhere, so a
+block is a line with as many of the words after it as the longest notice has.
 
 The join does not compare every block with every notice.  Words are ordered by
 how often the corpus uses them, rarest first.  A block that reaches the threshold
@@ -14,7 +15,9 @@ must share one of a notice's rarest words (prefix filter), have enough words
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,8 +88,11 @@ def notice_matches(
 ) -> DataFrame:
     """Blocks that contain at least ``threshold`` of a notice's words: row, block, label, containment.
 
-    ``blocks`` has row, block and known, the block's different words that occur in
-    any notice.  Other words cannot match and do not count towards lengths.
+    ``blocks`` has row, block (its first line), place (that line's number among those
+    with words), own and known: the different words of the line, and of the whole
+    block, that occur in any notice.  Other words cannot match and do not count
+    towards lengths.  Where blocks overlap, a notice belongs to the last that has
+    most of it, and to every line that matches without the words after it.
     """
     spark = blocks.sparkSession
     needed = {label: ceil(threshold * len(_words(text)) - 1e-9) for label, text in notices.items()}
@@ -113,8 +119,9 @@ def notice_matches(
     )
     ordered = blocks.withColumn("known", F.array_intersect(order.scalar(), "known"))
     wanted = notice_words.groupBy(F.col("label").alias("of")).agg(F.collect_list("word").alias("wanted"))
+    in_text = Window.partitionBy("row", "label").orderBy("line")
     return (
-        ordered.select("row", "block", "known", F.posexplode("known").alias("at", "word"))
+        ordered.select("row", "block", F.col("place").alias("line"), "own", "known", F.posexplode("known").alias("at", "word"))
         .join(F.broadcast(prefixes), "word")
         .where(
             (F.size("known") >= F.col("needed"))
@@ -124,11 +131,51 @@ def notice_matches(
         .join(F.broadcast(wanted), F.col("label") == F.col("of"))
         .withColumn("shared", F.size(F.array_intersect("known", "wanted")))
         .where("shared >= needed")
-        .select("row", "block", "label", (F.col("shared") / F.col("size")).alias("containment"))
+        .withColumn("alone", F.size(F.array_intersect("own", "wanted")) >= F.col("needed"))
+        .select("row", "block", "line", "label", "alone", (F.col("shared") / F.col("size")).alias("containment"))
         .distinct()
+        .withColumn("before", F.lag(F.struct("line", "containment")).over(in_text))
+        .withColumn("after", F.lead(F.struct("line", "containment")).over(in_text))
+        .withColumn(
+            "better",
+            ((F.col("before.line") == F.col("line") - 1) & (F.col("before.containment") > F.col("containment")))
+            | ((F.col("after.line") == F.col("line") + 1) & (F.col("after.containment") >= F.col("containment"))),
+        )
+        .where(F.col("alone") | ~F.coalesce("better", F.lit(False)))
+        .select("row", "block", "label", "containment")
     )
 
 
+def _may_match(text: Column, notices: dict[str, str], threshold: float) -> Column:
+    """False only for lower-case texts that lack too many words of every notice.
+
+    Of any words one more than may be missing, a match has at least one; long words are rare.
+    """
+    needles = set()
+    for notice in notices.values():
+        words = sorted(_words(notice), key=len, reverse=True)
+        needles |= {*words[: len(words) - ceil(threshold * len(words) - 1e-9) + 1]}
+    return reduce(or_, [F.contains(text, F.lit(word)) for word in sorted(needles)])
+
+
+def _blocks(lines: Column, vocabulary: list[str], span: int) -> Column:
+    """Each of ``lines`` (block, words) with the ``span`` words after it, reduced to known words."""
+    known = F.array(*map(F.lit, vocabulary))
+
+    def block(line: Column, place: Column) -> Column:
+        after = F.transform(F.slice(lines, place + 2, span), lambda other: F.slice(other["words"], 1, span))
+        after = F.slice(F.flatten(after), 1, span)
+        own = F.array_intersect(line["words"], known)
+        return F.struct(
+            line["block"].alias("block"),
+            place.alias("place"),
+            own.alias("own"),
+            F.array_union(own, F.array_intersect(after, known)).alias("known"),
+        )
+
+    return F.transform(lines, block)
+
+
 def find_licenses(
     docs: DataFrame, notices: dict[str, str] = NOTICES, threshold: float = 0.8
 ) -> DataFrame:
@@ -136,29 +183,31 @@ def find_licenses(
 
     Returns doc_id, n_words, n_base, first_word and last_word of the phrases,
     base_labels, labels (with those of notices), score and notices, an array of
-    (block, label, containment) with lines counted from 0.  The score is 1 where a
+    (block, label, containment), block being its first line, counted from 0.  The score is 1 where a
     phrase stands, else the highest containment found, else 0.  A null text has no
     words; repeated rows and null ids are kept; other columns are not looked at.
     """
     vocabulary = sorted({w for text in notices.values() for w in _words(text)})
     least = min(ceil(threshold * len(_words(t)) - 1e-9) for t in notices.values())
-    known = F.array(*map(F.lit, vocabulary))
+    span = max(len(text.split()) for text in notices.values())
 
     def of_line(line: Column, number: Column) -> Column:
-        words = F.regexp_extract_all(F.translate(line, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
-        return F.struct(number.alias("block"), F.array_intersect(words, known).alias("known"))
+        return F.struct(number.alias("block"), F.regexp_extract_all(line, F.lit(WORD), F.lit(0)).alias("words"))
 
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(
-        F.transform(F.split(text, "\n"), of_line), lambda line: F.size(line["known"]) >= least
-    )
-    # Counts and the few lines with enough known words: the texts are read once.
+    lower = F.translate(text, _UPPER, _LOWER)
+    lines = F.filter(F.transform(F.split(lower, "\n"), of_line), lambda line: F.size(line["words"]) > 0)
+    lines = F.when(_may_match(lower, notices, threshold), lines)
+    places = phrase_places(text)
+    blocks = F.filter(_blocks(F.col("lines"), vocabulary, span), lambda block: F.size(block["known"]) >= least)
+    # Counts and the few blocks with enough known words: the texts are read once.
     rows = (
-        docs.select("doc_id", lines.alias("lines"), *[c.alias(n) for n, c in phrase_places(text).items()])
+        docs.select("doc_id", lines.alias("lines"), *[c.alias(n) for n, c in places.items()])
+        .select("doc_id", blocks.alias("blocks"), *places)
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    blocks = rows.select("row", F.explode("lines").alias("line")).select("row", "line.*")
+    blocks = rows.select("row", F.explode("blocks").alias("b")).select("row", "b.*")
     matched = (
         notice_matches(blocks, notices, threshold)
         .groupBy(F.col("row").alias("in_row"))

@@ -25,12 +25,17 @@ def plain(text, threshold):
         if found[i : i + len(phrase.split())] == phrase.split()
     ]
     matches = set()
-    for number, line in enumerate((text or "").split("\n")):
-        have = {*WORD.findall(lowered(line))}
-        for label, notice in NOTICES.items():
-            want = {*WORD.findall(lowered(notice))}
-            if len(have & want) >= ceil(threshold * len(want) - 1e-9):
-                matches.add((number, label, len(have & want) / len(want)))
+    lines = [(i, WORD.findall(line)) for i, line in enumerate(lowered(text).split("\n")) if WORD.search(line)]
+    span = max(len(notice.split()) for notice in NOTICES.values())
+    for label, notice in NOTICES.items():
+        want = {*WORD.findall(lowered(notice))}
+        least, shared = ceil(threshold * len(want) - 1e-9), [0]
+        for at, (_, own) in enumerate(lines):
+            after = [word for _, other in lines[at + 1 : at + 1 + span] for word in other][:span]
+            shared.append(len(want & {*own, *after}))
+        for (number, own), before, here, following in zip(lines, shared, shared[1:], [*shared[2:], 0]):
+            if here >= least and (before <= here > following or len(want & {*own}) >= least):
+                matches.add((number, label, here / len(want)))
     base = {label for _, label in places}
     return (
         len(found),
@@ -77,3 +82,20 @@ def test_matches_equal_a_comparison_of_all_lines(spark, threshold):
 def test_rows_are_kept(odd_documents, no_documents):
     assert find_licenses(odd_documents).count() == odd_documents.count()
     assert find_licenses(no_documents).count() == 0
+
+
+def test_wrapped_notices_are_found(spark):
+    """The usual line ends of two licence texts, one of them in a comment, and one word a line."""
+    mit = (
+        "Copyright (c) A. Body\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal"
+    )
+    bsd = (
+        "# Redistribution and use in source and binary forms, with or without\n"
+        "# modification, are permitted provided that the following conditions are met:"
+    )
+    narrow = "\n".join(NOTICES["mpl"].split())
+    docs = spark.createDataFrame([*enumerate([mit, bsd, narrow])], "doc_id long, text string")
+    rows = find_licenses(docs).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [("mit", 1), ("bsd", 1), ("mpl", 1)]
+    assert [[n["block"] for n in r["notices"]] for r in rows] == [[2], [0], [0]]
