@@ -1,7 +1,7 @@
 """Finding licence notices in texts.
 
-Two ways, both exact.  Fixed phrases are looked up where their words stand one
-after the other.  Longer notices, which people reword and cut, are found by a
+Two ways, both exact.  Fixed phrases and short notices are looked up where their
+words stand one after the other.  Longer notices, which people reword and cut, are found by a
 set-similarity join: a block of text matches a notice when it contains at least
 ``threshold`` of the notice's different words.  Notices are wrapped anywhere, so a
 block is a line with as many of the words after it as the longest notice has.
@@ -40,6 +40,24 @@ NOTICES = {
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+_NAMES = {
+    "apache": ["apache", "apache 2 0", "apache software"],
+    "bsd": ["bsd", "new bsd", "modified bsd", "simplified bsd", "2 clause bsd", "3 clause bsd", "bsd 2 clause", "bsd 3 clause"],
+    "creative-commons": ["creative commons", "creative commons attribution"],
+    "gpl": ["gpl", "gnu gpl", "gnu general public"],
+    "mit": ["mit", "expat"],
+    "mpl": ["mpl", "mozilla public"],
+    "unlicense": [],
+}
+_OPENINGS = ["under the", "under a", "under the terms of the"]
+
+#: Notices of a few words, by label, such as "Released under the MIT License"; all words count.
+SHORT_NOTICES = {
+    label: [f"{opening} {name} license" for opening in _OPENINGS for name in names] for label, names in _NAMES.items()
+}
+SHORT_NOTICES["mit"] += ["the mit license mit", "license mit"]
+SHORT_NOTICES["unlicense"] += ["under the unlicense", "license unlicense"]
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{_BETWEEN}]+"
@@ -77,6 +95,16 @@ def phrase_places(text: Column, phrases: dict[str, str] = PHRASES) -> dict[str,
     }
 
 
+def _short_labels(lower: Column) -> Column:
+    """Labels of the short notices in a lower-case text; each of them has ``licens`` in it."""
+    found = []
+    for label, notices in SHORT_NOTICES.items():
+        either = "|".join(f"[{_BETWEEN}]+".join(notice.split()) for notice in notices)
+        found.append(F.when(lower.rlike(f"(?<=^|[{_BETWEEN}])(?:{either})(?=$|[{_BETWEEN}])"), F.lit(label)))
+    labels = F.when(F.contains(lower, F.lit("licens")), F.array_compact(F.array(*found)))
+    return F.coalesce(labels, F.array().cast("array<string>"))
+
+
 def _words(text: str) -> list[str]:
     """Different lower-case words of a notice."""
     cleaned = "".join(c.lower() if c.isascii() and c.isalnum() or ord(c) > 127 else " " for c in text)
@@ -182,9 +210,9 @@ def find_licenses(
     """Licence phrases and notices of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, n_base, first_word and last_word of the phrases,
-    base_labels, labels (with those of notices), score and notices, an array of
+    base_labels, labels (with those of short and long notices), score and notices, an array of
     (block, label, containment), block being its first line, counted from 0.  The score is 1 where a
-    phrase stands, else the highest containment found, else 0.  A null text has no
+    phrase or short notice stands, else the highest containment found, else 0.  A null text has no
     words; repeated rows and null ids are kept; other columns are not looked at.
     """
     vocabulary = sorted({w for text in notices.values() for w in _words(text)})
@@ -202,8 +230,8 @@ def find_licenses(
     blocks = F.filter(_blocks(F.col("lines"), vocabulary, span), lambda block: F.size(block["known"]) >= least)
     # Counts and the few blocks with enough known words: the texts are read once.
     rows = (
-        docs.select("doc_id", lines.alias("lines"), *[c.alias(n) for n, c in places.items()])
-        .select("doc_id", blocks.alias("blocks"), *places)
+        docs.select("doc_id", lines.alias("lines"), _short_labels(lower).alias("short"), *[c.alias(n) for n, c in places.items()])
+        .select("doc_id", blocks.alias("blocks"), "short", *places)
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -213,7 +241,7 @@ def find_licenses(
         .groupBy(F.col("row").alias("in_row"))
         .agg(F.sort_array(F.collect_list(F.struct("block", "label", "containment"))).alias("notices"))
     )
-    labels = F.array_sort(F.array_union("found", F.coalesce("notices.label", F.array().cast("array<string>"))))
+    labels = F.array_sort(F.array_union(F.array_union("found", "short"), F.coalesce("notices.label", F.array().cast("array<string>"))))
     best = F.coalesce(F.array_max("notices.containment"), F.lit(0.0))
     return rows.join(matched, F.col("row") == F.col("in_row"), "left").select(
         "doc_id",
@@ -223,7 +251,7 @@ def find_licenses(
         "last_word",
         F.array_join("found", ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(best).alias("score"),
+        F.when((F.col("n_base") > 0) | (F.size("short") > 0), 1.0).otherwise(best).alias("score"),
         "notices",
     )
 

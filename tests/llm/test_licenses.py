@@ -6,7 +6,7 @@ from math import ceil
 
 import pytest
 
-from patronage.llm.licenses import NOTICES, PHRASES, find_licenses
+from patronage.llm.licenses import NOTICES, PHRASES, SHORT_NOTICES, find_licenses
 from tests.llm.conftest import odd_rows, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -37,13 +37,16 @@ def plain(text, threshold):
             if here >= least and (before <= here > following or len(want & {*own}) >= least):
                 matches.add((number, label, here / len(want)))
     base = {label for _, label in places}
+    spaced = f" {' '.join(found)} "
+    short = {label for label, notices in SHORT_NOTICES.items() if any(f" {notice} " in spaced for notice in notices)}
     return (
         len(found),
         len(places),
         min((i for i, _ in places), default=None),
         max((i for i, _ in places), default=None),
         ",".join(sorted(base)),
-        ",".join(sorted(base | {m[1] for m in matches})),
+        ",".join(sorted(base | short | {m[1] for m in matches})),
+        1 if places or short else max([0, *(m[2] for m in matches)]),
         sorted(matches),
     )
 
@@ -73,10 +76,9 @@ def test_matches_equal_a_comparison_of_all_lines(spark, threshold):
     docs = spark.createDataFrame([*enumerate(all_texts)], "doc_id long, text string")
     for r in find_licenses(docs, threshold=threshold).collect():
         notices = [(n["block"], n["label"], pytest.approx(n["containment"])) for n in r["notices"] or []]
-        found = (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"], notices)
+        found = (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"], r["score"], notices)
         expected = plain(all_texts[r["doc_id"]], threshold)
         assert found == expected, all_texts[r["doc_id"]]
-        assert r["score"] == (1 if expected[1] else max([0, *(m[2] for m in expected[6])]))
 
 
 def test_rows_are_kept(odd_documents, no_documents):
@@ -99,3 +101,15 @@ def test_wrapped_notices_are_found(spark):
     rows = find_licenses(docs).orderBy("doc_id").collect()
     assert [(r["labels"], r["score"]) for r in rows] == [("mit", 1), ("bsd", 1), ("mpl", 1)]
     assert [[n["block"] for n in r["notices"]] for r in rows] == [[2], [0], [0]]
+
+
+def test_short_notices_are_found(spark):
+    expected = {
+        "Released under the MIT License.": "mit",
+        "Available under the\n3-Clause BSD License": "bsd",
+        "SPDX-License-Identifier: none; under the terms of the Apache License": "apache",
+        "Summit license, under the emit license": "",
+    }
+    docs = spark.createDataFrame([*enumerate(expected)], "doc_id long, text string")
+    rows = find_licenses(docs).orderBy("doc_id").collect()
+    assert [(r["labels"], r["score"]) for r in rows] == [(label, bool(label)) for label in expected.values()]
