@@ -11,24 +11,59 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.llm.common import shuffle_partitions
+
 BLOCK_BYTES = 1 << 22
 
 
-def read_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _store(file: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a file as Spark names it, and the file's path there."""
+    return fs.FileSystem.from_uri(quote(file.replace("file:/", "file:///", 1) if file[:7] != "file://" else file, safe=":/@"))
+
+
+def _read_ranges(block_bytes: int):
+    """The bytes of each range (file, start), read one at a time."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
+                store, path = _store(file)
+                with store.open_input_file(path) as opened:
+                    data = opened.read_at(block_bytes, start)
+                yield pa.RecordBatch.from_pydict({"file": [file], "start": [start], "data": pa.array([data], pa.binary())})
+
+    return read
+
+
+def read_blocks(spark: SparkSession, path: str | list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Stored token files as rows (file, start, data), ``start`` counted in bytes.
 
-    A multiple of the token width is the right ``block_bytes``.  Files are read by
-    Spark's binary source and have to stay below its 2 GB for one file.
+    A multiple of the token width is the right ``block_bytes``.  Tasks read only
+    their own ranges, so files may have any size.  In a store that Arrow cannot open,
+    Spark's binary source reads whole files, which have to stay below its 2 GB.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes))
+    files = spark.read.format("binaryFile").load(path)
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes).cast("long"))
+    first = files.select("path").first()
+    try:
+        if first:
+            _store(first["path"])
+        ranges = files.select(F.col("path").alias("file"), F.explode(starts).alias("start"))
+        return ranges.repartition(shuffle_partitions(spark)).mapInArrow(
+            _read_ranges(block_bytes), "file string, start long, data binary"
+        )
+    except (pa.ArrowException, OSError):
+        pass
     return (
-        spark.read.format("binaryFile")
-        .load(path)
+        files
         .select("path", "content", F.explode(starts).alias("start"))
         .select(
             F.col("path").alias("file"),
