@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,9 @@ from patronage.llm.common import read
 
 SPACE = "▁"
 #: A task remembers the pieces of this many different stretches, and of none longer than this.
-KNOWN_STRETCHES, KNOWN_LENGTH = 500_000, 64
+KNOWN_STRETCHES, KNOWN_LENGTH = 300_000, 64
 #: Rows leave a task when they hold this many pieces.
-BATCH_PIECES = 2_000_000
+BATCH_PIECES = 500_000
 
 _ROWS = pa.schema(
     [("doc_id", pa.int64()), *[(name, pa.list_(pa.int32())) for name in ("ids", "starts", "ends")]]
@@ -135,10 +136,13 @@ def _plain_model(raw: bytes):
     model = model_format.ModelProto.FromString(raw)
     spec = model_format.NormalizerSpec()
     spec.CopyFrom(model.normalizer_spec)
-    if model.trainer_spec.treat_whitespace_as_suffix or any(
-        piece.type == piece.USER_DEFINED for piece in model.pieces
+    settings = model.trainer_spec
+    if (
+        settings.treat_whitespace_as_suffix
+        or not settings.byte_fallback
+        or any(piece.type == piece.USER_DEFINED for piece in model.pieces)
     ):
-        raise ValueError("models with spaces as suffixes or with user-defined pieces are not supported")
+        raise ValueError("needs a model with byte fallback, spaces before words and no user-defined pieces")
     plain = model.normalizer_spec
     plain.precompiled_charsmap = b""
     plain.add_dummy_prefix = plain.remove_extra_whitespaces = plain.escape_whitespaces = False
@@ -149,21 +153,42 @@ def _plain_model(raw: bytes):
     return spec, processor, stretch
 
 
-class _Merged(dict):
-    """Pieces of a stretch: their ids and their lengths in characters, as 32-bit numbers."""
+class _Merger:
+    """Piece ids of stretches; what is new in a text goes to the library in one call."""
 
     def __init__(self, processor: sentencepiece.SentencePieceProcessor):
         self.processor = processor
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, stretch: str) -> tuple[bytes, bytes]:
-        found = self.processor.encode(stretch, return_type="offset_mapping")
-        ids = np.array(found["ids"], "<i4").tobytes()
-        lengths = np.array([end - start for start, end in found["offsets"]], "<i4").tobytes()
-        if len(stretch) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_STRETCHES:
-                self.clear()
-            self[stretch] = ids, lengths
-        return ids, lengths
+    def __call__(self, stretches: list[str]) -> np.ndarray:
+        found = [*map(self.known.get, stretches)]
+        if None in found:
+            new = [*{s for s, ids in zip(stretches, found) if ids is None}]
+            merged = {
+                s: array("i", ids).tobytes() for s, ids in zip(new, self.processor.encode(new, num_threads=1))
+            }
+            found = [merged[s] if ids is None else ids for s, ids in zip(stretches, found)]
+            if len(self.known) + len(new) > KNOWN_STRETCHES:
+                self.known.clear()
+            self.known.update((s, ids) for s, ids in merged.items() if len(s) <= KNOWN_LENGTH)
+        return np.frombuffer(b"".join(found), np.int32)
+
+
+class _Lengths:
+    """Characters that pieces stand for.  A character spelled in bytes belongs to its last byte."""
+
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor):
+        pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
+        spelled = [int(p[3:-1], 16) if processor.is_byte(i) else -1 for i, p in enumerate(pieces)]
+        self.of_piece = np.array([len(p) for p in pieces], np.int32)
+        self.spelled = np.array([b >= 0 for b in spelled])
+        self.goes_on = np.array([0x80 <= b < 0xC0 for b in spelled])
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        lengths = self.of_piece[ids]
+        spelled = np.flatnonzero(self.spelled[ids])
+        lengths[spelled] = ~np.append(self.goes_on[ids], False)[spelled + 1]
+        return lengths
 
 
 def _encode(model):
@@ -177,15 +202,13 @@ def _encode(model):
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec, processor, stretch = _plain_model(model.value)
-        normalise, merged = Normaliser(spec), _Merged(processor)
+        normalise, merge, measure = Normaliser(spec), _Merger(processor), _Lengths(processor)
         for batch in batches:
             doc_ids, columns, held = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 plain, origin = normalise(text.as_py() or "")
-                found = [merged[s] for s in stretch.findall(plain)]
-                ids, lengths = (np.frombuffer(b"".join(part), "<i4") for part in zip(*found)) if found else (
-                    np.empty(0, "<i4"),
-                ) * 2
+                ids = merge(stretch.findall(plain))
+                lengths = measure(ids)
                 ends = np.cumsum(lengths)
                 doc_ids.append(doc_id)
                 columns.append((ids, origin[ends - lengths], origin[ends]))
