@@ -249,8 +249,12 @@ def piece_decoder(spark: SparkSession, model_file: str | None = None):
         def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
             for batch in batches:
+                values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+                rows = zip(ends, ends[1:], batch.is_valid().to_pylist())
                 # One row's ids at a time become Python numbers.
-                yield pa.array([processor.decode(x.as_py()) if x.is_valid else None for x in batch], pa.string())
+                yield pa.array(
+                    [processor.decode(values[i:j].tolist()) if valid else None for i, j, valid in rows], pa.string()
+                )
 
         return texts(ids)
 

@@ -90,3 +90,9 @@ def test_odd_rows(monkeypatch, odd_documents, no_documents, limit):
 def test_null_ids_and_whole_texts(spark):
     rows = encode_pieces(spark.createDataFrame([(None, "a b"), (None, None)], "doc_id long, text string"))
     assert sorted((len(r["ids"]), max(r["ends"], default=0)) for r in rows.collect()) == [(0, 0), (2, 3)]
+
+
+def test_decoding_null_and_no_ids(spark):
+    rows = spark.createDataFrame([(1, [264]), (2, None), (3, []), (4, [264, 264])], "k int, ids array<int>")
+    found = rows.select("k", piece_decoder(spark)(F.col("ids")).alias("text")).collect()
+    assert {r["k"]: r["text"] for r in found} == {1: "a", 2: None, 3: "", 4: "a a"}
