@@ -1,4 +1,4 @@
-"""Declared schemas of the nine input tables and the business codes they use."""
+"""Declared schemas of the input tables and the business codes they use."""
 
 from __future__ import annotations
 
@@ -78,6 +78,26 @@ SUBSCRIPTIONS = T.StructType(
     ]
 )
 
+DELIVERY_UPDATES = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("runner_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+
+PLAN_CHANGE_LOG = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("plan_id", T.IntegerType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "menu": MENU,
@@ -88,6 +108,8 @@ TABLES: dict[str, T.StructType] = {
     "runners": RUNNERS,
     "plans": PLANS,
     "subscriptions": SUBSCRIPTIONS,
+    "delivery_updates": DELIVERY_UPDATES,
+    "plan_change_log": PLAN_CHANGE_LOG,
 }
 
 # Subscription plan codes: 0 trial, 1 basic monthly, 2 pro monthly, 3 pro annual, 4 churn.
