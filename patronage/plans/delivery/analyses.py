@@ -33,12 +33,15 @@ from patronage.functions import (
     share_percent,
     week_friday_label,
 )
+from patronage.operators import running_total
 from patronage.plans.orders.analyses import runner_rows_once
 from patronage.sources import read_tables
 from patronage.sources.schemas import MISSING_TEXT
 
 WEEK_ANCHOR = "2021-01-01"
 QUANTILE_ACCURACY = 10000
+#: About 7,600 years; longer deliveries do not end within the calendar.
+LONGEST_MINUTES = 4_000_000_000
 
 
 def weekly_signups(runners: DataFrame) -> DataFrame:
@@ -263,42 +266,58 @@ def delivery_facts(runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
-    """Per date, the most deliveries on the road at one moment, and the first such moment.
+def road_changes(runner_orders: DataFrame) -> DataFrame:
+    """Deliveries that set out (1) or are over (-1): ``moment, change``.
 
-    A delivery adds one when it is picked up and takes one away when its minutes
-    are over, on every date it touches.  Changes are summed per moment first, so the
-    running sum of a date never has more rows than the date has seconds.
+    A delivery is over when its minutes have passed; where that takes longer than the
+    calendar goes, it is never over.
     """
-    trips = (
+    mins = F.col("mins")
+    whole_days = F.make_dt_interval((mins / 1440).cast("int"), F.lit(0), (mins % 1440).cast("int"))
+    return (
         runner_rows_once(runner_orders)
         .select(parse_pickup("pickup_time").alias("began"), parse_minutes("duration").alias("mins"))
         .where("began is not null and mins > 0")
-        .withColumn("ended", F.expr("began + make_dt_interval(0, 0, mins)"))
-    )
-    # The last second on the road decides the last date.
-    dates = F.sequence(F.to_date("began"), F.to_date(F.expr("ended - interval 1 second")))
-    changes = trips.select("began", "ended", F.explode(dates).alias("delivery_date")).select(
-        "delivery_date",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.greatest("began", F.col("delivery_date").cast("timestamp_ntz")).alias("moment"),
-                    F.lit(1).alias("change"),
-                ),
-                F.struct(F.col("ended").alias("moment"), F.lit(-1).alias("change")),
+        .withColumn("ended", F.when(mins <= LONGEST_MINUTES, F.col("began") + whole_days))
+        .select(
+            F.inline(
+                F.array(
+                    F.struct(F.col("began").alias("moment"), F.lit(1).alias("change")),
+                    F.struct(F.col("ended").alias("moment"), F.lit(-1).alias("change")),
+                )
             )
-        ),
+        )
+        .where("moment is not null")
     )
-    running = Window.partitionBy("delivery_date").orderBy("moment")
-    under_way = (
-        changes.where(F.to_date("moment") == F.col("delivery_date"))
-        .groupBy("delivery_date", "moment")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("n", F.sum("change").over(running))
+
+
+def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
+    """Per date, the most deliveries on the road at one moment, and the first such moment.
+
+    Dates on which nothing changes have the deliveries of the date before all day long.  They
+    are filled in once per gap, not per delivery, up to the end of the year 9999.
+    """
+    changes = road_changes(runner_orders)
+    midnight = F.to_date("moment").cast("timestamp_ntz").alias("moment")
+    midnights = changes.select(midnight, F.lit(0).alias("change")).distinct()
+    dates = (
+        running_total(changes.union(midnights))
+        .groupBy("day")
+        .agg(
+            F.max("total").alias("peak"),
+            F.min_by("moment", F.struct(-F.col("total"), "moment")).alias("peak_at"),
+            F.max_by("total", "moment").alias("left"),
+        )
+        .withColumn("next", F.coalesce(F.lead("day").over(Window.orderBy("day")), F.lit(dt.date.max)))
     )
-    return under_way.groupBy("delivery_date").agg(
-        F.max("n").alias("peak"), F.min_by("moment", F.struct(-F.col("n"), "moment")).alias("peak_at")
+    quiet = dates.where((F.col("left") > 0) & (F.datediff("next", "day") > 1)).select(
+        F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"), F.col("left").alias("peak")
+    )
+    return (
+        dates.where("peak > 0")
+        .select("day", "peak", "peak_at")
+        .union(quiet.select("day", "peak", F.col("day").cast("timestamp_ntz")))
+        .withColumnRenamed("day", "delivery_date")
     )
 
 

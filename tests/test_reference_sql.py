@@ -1,6 +1,6 @@
 """Every analysis that has reference SQL, against DuckDB on the sf0.01 and odd tables.
 
-The runner ``run_<name>`` of an area's ``analyses`` module is compared, as an
+The runner ``run_<name>`` of one of an area's modules is compared, as an
 unordered multiset of rows and with the same column names, with the result of
 ``<name>.sql`` from the same area run by DuckDB over the same Parquet files.
 """
@@ -8,6 +8,7 @@ unordered multiset of rows and with the same column names, with the result of
 from __future__ import annotations
 
 import importlib
+import pkgutil
 
 import pytest
 
@@ -19,8 +20,12 @@ CASES = [(area, name) for area in AREAS for name in reference_sql_names(area)]
 
 
 def runner(area: str, name: str):
-    module = importlib.import_module(f"patronage.plans.{area}.analyses")
-    return getattr(module, f"run_{name}")
+    package = importlib.import_module(f"patronage.plans.{area}")
+    for found in pkgutil.iter_modules(package.__path__):
+        module = importlib.import_module(f"patronage.plans.{area}.{found.name}")
+        if hasattr(module, f"run_{name}"):
+            return getattr(module, f"run_{name}")
+    raise LookupError(f"{area} has no run_{name}")
 
 
 @pytest.mark.parametrize(("area", "name"), CASES)
