@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import (
@@ -274,7 +274,8 @@ def downgrades(subscriptions: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     )
 
 
-def _periods(subscriptions: DataFrame) -> DataFrame:
+def periods(subscriptions: DataFrame) -> DataFrame:
+    """Histories with ``end_date``, when the subscriber's next row starts (null for the last)."""
     return with_next(
         histories(subscriptions), "customer_id", list(HISTORY_ORDER), {"end_date": "start_date"}
     )
@@ -282,12 +283,25 @@ def _periods(subscriptions: DataFrame) -> DataFrame:
 
 def plan_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Each distinct row as a period: start, next row's start as end, and its length."""
-    periods = _periods(subscriptions).withColumn("days", F.datediff("end_date", "start_date"))
-    return _named(periods, plans, "left").select(
+    with_days = periods(subscriptions).withColumn("days", F.datediff("end_date", "start_date"))
+    return _named(with_days, plans, "left").select(
         "customer_id", "plan_id", "plan_name", "start_date", "end_date", "days"
     )
 
 
+def billing_step() -> Column:
+    """Months between two charges of a plan."""
+    return F.when(F.col("plan_id") == PRO_ANNUAL, 12).otherwise(1)
+
+
+def times_billed(day: Column) -> Column:
+    """Charges of a plan period up to and including ``day``: on its start date and every step after it."""
+    last = F.least(day, F.date_sub("end_date", 1))  # least() passes over a missing end
+    months = month_index(last) - month_index(F.col("start_date"))
+    months -= F.when(F.add_months("start_date", months) > last, 1).otherwise(0)
+    return F.when(last >= F.col("start_date"), F.floor(months / billing_step()) + 1).otherwise(0)
+
+
 def subscriber_lifetime_value(
     subscriptions: DataFrame, plans: DataFrame, as_of: str = AS_OF
 ) -> DataFrame:
@@ -297,14 +311,10 @@ def subscriber_lifetime_value(
     year on the annual plan.  The number of times follows from the dates.
     """
     day = F.to_date(F.lit(as_of))
-    last = F.least(day, F.date_sub("end_date", 1))  # least() passes over a missing end
-    months = month_index(last) - month_index(F.col("start_date"))
-    months -= F.when(F.add_months("start_date", months) > last, 1).otherwise(0)
-    step = F.when(F.col("plan_id") == PRO_ANNUAL, 12).otherwise(1)
-    times = F.when(last >= F.col("start_date"), F.floor(months / step) + 1).otherwise(0)
+    times = times_billed(day)
     earned = F.coalesce(F.col("price") * times, F.lit(0))
     return (
-        _periods(subscriptions)
+        periods(subscriptions)
         .where(F.col("start_date") <= day)
         .join(plans.select("plan_id", "price"), "plan_id", "left")
         .groupBy("customer_id")
@@ -324,7 +334,7 @@ def monthly_plan_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     first_month = bounds.getField("first")
     last_month = bounds.getField("last")
     in_force = in_force_at_month_ends(
-        _periods(subscriptions), "plan_id", "start_date", "end_date", first_month, last_month
+        periods(subscriptions), "plan_id", "start_date", "end_date", first_month, last_month
     )
     return (
         _named(in_force, plans)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import patronage
 from patronage.plans.subscriptions import analyses as a
+from patronage.plans.subscriptions.revenue import billing_ledger
 from patronage.sources import job_dir, read_tables, write_results, write_table
 
 
@@ -60,3 +61,11 @@ def write_subscription_history_checks(
     path = os.path.join(_out(spark, "subscription_history_checks", tables_dir, output_dir), "problems")
     write_table(a.subscription_history_checks(subs, plans), path)
     return spark.read.parquet(path)
+
+
+def write_billing_ledger(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the ledger of charges, and plan changes to unknown plans as a side table; return the ledger."""
+    subs, plans = read_tables(spark, tables_dir, ["subscriptions", "plans"])
+    out = _out(spark, "billing_ledger", tables_dir, output_dir)
+    write_table(subs.join(plans, "plan_id", "left_anti").select(subs.columns), os.path.join(out, "unknown_plans"))
+    return spark.read.parquet(write_table(billing_ledger(subs, plans), os.path.join(out, "charges")))
