@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.bpe import encode_documents
-from patronage.llm.common import keep_ids, read
+from patronage.llm.common import keep_rows, read, row_id
 from patronage.llm.mixing import mix_documents
 from patronage.llm.quality_rules import judge_documents
 from patronage.llm.repeats import without_repeats
@@ -28,10 +28,16 @@ from patronage.sources.sinks import shared_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return keep_ids(docs, judge_documents(docs).where("kept"))
+    """Documents that pass the rules for text quality, in view of how their source does.
+
+    Rows are judged by their own text, so ids may repeat or be missing.
+    """
+    judged = judge_documents(docs.withColumn("__row", row_id(docs)), id_col="__row")
+    return keep_rows(docs, judged.where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id."""
     return one_per_group(docs)
 
 
@@ -41,6 +47,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them: not at all, once or twice."""
     return mix_documents(docs)
 
 
@@ -59,16 +66,25 @@ STAGES = [
 ]
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the stored documents.
 
     What a stage leaves is written to a new folder under the shared checkpoint folder and read from
-    there by the next, so a lost executor never sets the job back by more than a stage.
+    there by the next, so a lost executor never sets the job back by more than a stage.  A stage's
+    folder goes once the next one is written; the last one stays, as the result is read from it.
     """
     folder = os.path.join(shared_dir(spark), "patronage", "corpus", uuid.uuid4().hex)
-    docs = read(spark, tables_dir, "documents")
+    docs, before = read(spark, tables_dir, "documents"), None
     for name, stage in STAGES[:-1]:
         path = os.path.join(folder, name)
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            _delete(spark, before)
+        before = path
     return STAGES[-1][1](spark, docs, tables_dir)

@@ -38,10 +38,18 @@ def same(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is among ``kept``; columns and repeats stay as they are.
+def row_id(docs: DataFrame) -> Column:
+    """Tells rows of ``docs`` apart by doc_id and text; sorts by doc_id, null last."""
+    return F.struct(
+        docs["doc_id"].isNull().alias("missing"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text")
+    )
 
-    A null id matches a null id.  Rows that share an id are kept or dropped together.
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_id` is among the doc_id column of ``kept``.
+
+    Columns and repeats stay as they are; rows with equal id and text are kept or dropped together.
     """
-    ids = kept.select(F.col(id_col).alias("__kept_id")).hint("shuffle_hash")
-    return docs.join(ids, same(docs[id_col], ids["__kept_id"]), "left_semi")
+    ids = kept.select(F.col("doc_id.doc_id").alias("__id"), F.col("doc_id.text").alias("__text")).hint("shuffle_hash")
+    fits = same(docs["doc_id"], ids["__id"]) & (F.xxhash64(docs["text"]) == ids["__text"])
+    return docs.join(ids, fits, "left_semi")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.common import keep_ids, read, same
+from patronage.llm.common import keep_rows, read, row_id
 from patronage.llm.components import connected_components
 
 BITS = 64
@@ -227,9 +227,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
 
 
 def one_per_group(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents that name their near-duplicate group, with all their columns."""
-    found = near_duplicates(docs, words_per_shingle, max_bits)
-    return keep_ids(docs, found.where(same(F.col("doc_id"), F.col("component_id"))))
+    """One row of each near-duplicate group, the one with the smallest doc_id, with all its columns.
+
+    Rows with equal ids but different texts are different documents, also where the id is
+    null; of rows that are equal in both one stays.
+    """
+    found = near_duplicates(docs.select(row_id(docs).alias("doc_id"), "text"), words_per_shingle, max_bits)
+    kept = found.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().checkpoint()
+    rows = keep_rows(docs, kept)
+    if kept.where("count > 1").isEmpty():
+        return rows
+    equal = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return rows.withColumn("__copy", F.row_number().over(equal)).where("__copy = 1").drop("__copy")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

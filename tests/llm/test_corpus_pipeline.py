@@ -58,6 +58,22 @@ def test_the_whole_run_ends_in_tokens(spark, stored):
             assert encoding.decode(ids) == texts[r["doc_id"]] and len(ids) == r["n_tokens"]
 
 
+def test_rows_that_share_an_id(spark):
+    """Equal rows, equal ids with different texts, and missing ids, with junk among them."""
+    rng = random.Random(4)
+    a, b, c, d = (words(rng, 200) for _ in range(4))
+    junk = "spam spam " * 80
+    rows = [(1, a), (1, a), (1, b), (1, junk), (None, c), (None, junk), (None, c), (None, None), (2, c), (None, d), (3, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
+    stages = dict(STAGES)
+    clean = stages["quality_rules"](spark, docs, "")
+    assert Counter((r["doc_id"], r["text"]) for r in clean.collect()) == Counter(r for r in rows if r[1] not in (junk, None))
+    single = stages["near_duplicates"](spark, clean, "")
+    assert single.columns == docs.columns
+    found = Counter((r["doc_id"], r["text"]) for r in single.collect())
+    assert found == Counter({(1, a): 1, (1, b): 1, (2, c): 1, (None, d): 1})
+
+
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
