@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import url_filter
 from patronage.llm.url_filter import RULES, block_list, build_filter, judge_urls, page_verdicts
@@ -79,23 +80,45 @@ def test_a_host_alone_fits_all_its_pages(spark):
 
 
 def test_the_block_list_decides_where_no_rule_fits(spark):
-    lines = ["# comment", "", " HTTPS://Bad.example.com/A/b?x=1#y ", "worse.com", "example.net", "net/"]
+    lines = ["# comment", "", " HTTPS://me@Bad.example.com.:443/A/b?x=1#y ", "worse.com", "example.net", "net/"]
     rules = spark.createDataFrame([("net/", "allow"), ("ok.worse.com/", "allow")], "entry string, verdict string")
     expected = {
-        "http://bad.example.com/A/bc": ("bad.example.com/A/b", "block"),
-        "http://bad.example.com/a/b": (None, "allow"),
-        "http://m.worse.com": ("worse.com", "block"),
-        "http://ok.worse.com/": ("ok.worse.com/", "allow"),
-        "http://example.net/": ("net/", "allow"),  # a shorter rule goes before the list
+        "http://bad.example.com/A/bc": (None, "block", "bad.example.com/A/b"),
+        "http://u:p@bad.example.com:80/A/b": (None, "block", "bad.example.com/A/b"),
+        "http://bad.example.com/a/b": (None, "allow", None),
+        "http://m.worse.com": (None, "block", "worse.com"),
+        "http://M.WORSE.com.:8080/x": (None, "block", "worse.com"),
+        "http://ok.worse.com/": ("ok.worse.com/", "allow", None),
+        "http://example.net/": ("net/", "allow", None),  # a shorter rule goes before the list
+        "http://example.net:80/": (None, "block", "example.net"),  # rules take the host as it is written
     }
     pages = spark.createDataFrame([*enumerate(expected)], "page_id long, url string")
     listed = block_list(spark.createDataFrame([(line,) for line in lines], "value string"))
     rows = judge_urls(pages, rules, listed).orderBy("page_id").collect()
-    assert [(r["rule"], r["verdict"]) for r in rows] == [*expected.values()]
+    assert [(r["rule"], r["verdict"], r["listed"]) for r in rows] == [*expected.values()]
+    assert rows[4]["host"] == "m.worse.com.:8080"
 
 
-def test_pages_of_listed_hosts_are_blocked(spark, tmp_path):
-    urls = ["http://m.casino-win.example.com/en/1", "http://free-bets.example.com", "http://fine.example.com/en/1"]
+def test_stored_pages_have_only_the_rules(spark, tmp_path):
+    urls = ["http://m.casino-win.example.com/en/1", "http://free-bets.example.com", "http://fine.example.com/en/1", "http://a.net/"]
     spark.createDataFrame([*enumerate(urls)], "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
-    found = {r["page_id"]: r["verdict"] for r in page_verdicts(spark, str(tmp_path)).collect()}
-    assert found == {0: "block", 1: "block", 2: "allow"}
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {0: (None, "block"), 1: (None, "block"), 2: (None, "allow"), 3: ("net/", "block")}
+    own = spark.createDataFrame([("fine.example.com",)], "value string")
+    found = {r["page_id"]: r["verdict"] for r in page_verdicts(spark, str(tmp_path), own).collect()}
+    assert found == {0: "allow", 1: "allow", 2: "block", 3: "block"}
+
+
+def test_a_million_entries(spark):
+    """Hosts and paths made up by number; every tenth URL is listed, some by a parent host."""
+    listed = spark.range(1_000_000).select(
+        F.concat(F.lit("h"), F.col("id"), F.lit(".example"), F.when(F.col("id") % 2 == 0, "/a/").otherwise("")).alias("entry")
+    )
+    n = F.col("id") * 2_000
+    urls = spark.range(5_000).select(
+        F.col("id").alias("page_id"),
+        F.concat(F.lit("https://www.h"), n + F.col("id") % 2, F.lit(".example:443/a/x"), F.col("id")).alias("url"),
+    )
+    rows = judge_urls(urls, spark.createDataFrame([("net/", "block")], "entry string, verdict string"), listed).collect()
+    assert {r["page_id"] for r in rows if r["verdict"] == "block"} == {*range(500)}
+    assert all(r["listed"] == f"h{2000 * r['page_id'] + r['page_id'] % 2}.example" + "/a/" * (r["page_id"] % 2 == 0) for r in rows if r["listed"])
