@@ -5,13 +5,15 @@ A document is then expected in the mix ``target / source size`` times.  Running
 totals of these expectations are laid out per source, shifted by one random
 offset, and a document is taken once for every whole number its stretch
 crosses.  The taken count of any run of documents is so within one of its
-expectation, and documents are laid out by size.  What one long document more or
-less does to a small source is made up for by the others: long documents are
-drawn first, and the rest is expected to fill what is left of the target.
+expectation.
+
+How near the words taken come to the target depends on where long documents fall.  Some dozens
+of orders and offsets are therefore tried per source, most with expectations a little higher or
+lower to make up for a long document more or less, and the nearest is drawn.
 
 Running totals are built in two levels, so that a source holding most of the
 corpus is spread over many tasks: documents are ranked inside small cells of a
-source (a size band and a hash lane), and cells are summed per source.
+source (a size band and a hash lane), and an order is an order of the cells.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 LANES = 32
 #: Bands per doubling of the size.
 BANDS = 8
-#: Documents above this share of their source's target are drawn first.
-LONG = 0.05
+#: Orders, each with its own offset, of which every source takes the best.
+TRIES = 64
 
 
 def source_targets(
@@ -85,64 +87,66 @@ def sample_copies(
     rows are sampled one by one.  The same table and seed give the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = (
+    cell = ["source", "band", "lane"]
+    in_cell = Window.partitionBy(*cell).orderBy(F.desc("size"), "doc_id")
+    ranked = (
         docs.select("doc_id", "source", size.alias("size"))
-        .withColumn("band", _band(F.col("size")))
+        .withColumn("band", F.floor(BANDS * F.log2(F.col("size") + 1)).cast("int"))
         .withColumn("lane", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(LANES)).cast("int"))
+        .withColumn("rank", F.row_number().over(in_cell))
         .checkpoint()  # ids and sizes only: the texts are read once
     )
-    cells = sized.groupBy(*[F.col(c).alias(f"c_{c}") for c in ("source", "band", "lane")]).agg(
-        F.count("*").alias("cell_docs"), F.sum("size").alias("cell_size")
+    cells = ranked.groupBy(*cell).agg(F.count("*").alias("docs"), F.sum("size").alias("size"))
+    sizes = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sizes, share, cap, weights).withColumn(
+        "rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    )
+    # In the first order, and every fourth after it, cells go by size; in the others by chance.
+    by_size = -(F.col("band") * LANES + F.col("lane")).cast("long")
+    by_chance = F.xxhash64("band", "lane", "try", F.lit(seed))
+    order = Window.partitionBy("source", "try").orderBy(
+        F.when(F.col("try") % 4 == 0, by_size).otherwise(by_chance), "band", "lane"
     )
-    sizes = cells.groupBy(F.col("c_source").alias("source")).agg(F.sum("cell_size").alias("source_size"))
-    targets = source_targets(sizes, share, cap, weights).withColumnRenamed("source", "t_source")
-    long = F.col("c_band") > _band(LONG * F.col("target"))
-    kind = Window.partitionBy("c_source", "long")
-    earlier = kind.orderBy(F.desc("c_band"), "c_lane").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (
-        cells.join(targets, same(F.col("c_source"), F.col("t_source")))
-        .withColumn("long", long)
-        .withColumn("docs_before", F.coalesce(F.sum("cell_docs").over(earlier), F.lit(0)))
-        .withColumn("kind_size", F.sum("cell_size").over(kind))
-        .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-        .select("c_source", "c_band", "c_lane", "docs_before", "long", "kind_size", "rate", "source_size", "target")
-        .checkpoint()  # a few thousand rows a source at most
+    # A multiple of 1/1024 keeps whole-number rates exact.
+    offset = F.pmod(F.xxhash64("source", "try", F.lit(seed)), F.lit(1024)) / 1024
+    # From half to one and a half times the expectation, mostly near it; the first order leaves it as it is.
+    spread = F.pmod(F.xxhash64("try", "source", F.lit(seed)), F.lit(2001)) / 1000 - 1
+    factor = F.when(F.col("try") == 0, 1.0).otherwise(1 + spread * spread * spread / 2)
+    orders = (
+        cells.select(*cell, "docs", F.explode(F.sequence(F.lit(0), F.lit(TRIES - 1))).alias("try"))
+        .withColumn("before", F.sum("docs").over(order) - F.col("docs"))
+        .select(*cell, "try", "before", offset.alias("offset"), factor.alias("factor"))
+        .checkpoint()  # at most TRIES rows a cell
     )
-    drawn = (
-        _draw(sized, cells.where("long"), seed)
-        .groupBy(F.col("source").alias("d_source"))
-        .agg(F.sum("taken").alias("drawn"))
+    starts = orders.groupBy(*cell).agg(F.collect_list(F.struct("try", "before", "offset", "factor")).alias("starts"))
+    tried = (
+        _at(ranked, _at(starts, targets, ["source"]), cell)
+        .select("source", "size", "rank", "rate", "target", F.inline("starts"))
+        .groupBy("source", "try")
+        .agg(F.sum(F.col("size") * _copies(cap)).alias("taken"), F.first("target").alias("target"))
+        .groupBy("source")
+        .agg(F.min_by("try", F.struct(F.abs(F.col("taken") - F.col("target")), "try")).alias("try"))
     )
-    left = F.try_divide(F.col("target") - F.coalesce("drawn", F.lit(0)), F.col("kind_size"))
-    rest = F.greatest(F.lit(0.0), F.least(F.lit(cap), F.coalesce(left, F.lit(0.0))))
-    cells = cells.join(drawn, same(F.col("c_source"), F.col("d_source")), "left").withColumn(
-        "rate", F.when(F.col("long"), F.col("rate")).otherwise(rest)
+    chosen = _at(_at(orders, tried, ["source", "try"]), targets, ["source"])
+    return (
+        _at(ranked, chosen, cell)
+        .withColumn("copies", _copies(cap))
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
     )
-    return _draw(sized, cells, seed).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def _band(size: Column) -> Column:
-    return F.floor(BANDS * F.log2(size + 1)).cast("int")
+def _copies(cap: float) -> Column:
+    """Whole numbers that a document's stretch crosses."""
+    end, rate = F.col("before") + F.col("rank"), F.least(F.lit(cap), F.col("rate") * F.col("factor"))
+    crossed = F.floor(end * rate + F.col("offset")) - F.floor((end - 1) * rate + F.col("offset"))
+    return crossed.cast("long")
 
 
-def _draw(sized: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
-    """Copies of the documents in ``cells``, each cell with its rate and the documents before it."""
-    in_cell = Window.partitionBy("source", "band", "lane").orderBy(F.desc("size"), "doc_id")
-    rank = F.col("docs_before") + F.col("rank")
-    # A multiple of 1/1024 keeps whole-number rates exact.
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) / 1024
-    crossed = F.floor(rank * F.col("rate") + offset) - F.floor((rank - 1) * F.col("rate") + offset)
-    return (
-        sized.withColumn("rank", F.row_number().over(in_cell))
-        .join(
-            cells,
-            same(F.col("source"), F.col("c_source"))
-            & (F.col("band") == F.col("c_band"))
-            & (F.col("lane") == F.col("c_lane")),
-        )
-        .withColumn("copies", crossed)
-        .withColumn("taken", F.col("copies") * F.col("size"))
-    )
+def _at(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join on ``keys``, under which nulls are equal."""
+    renamed = right.withColumnsRenamed({k: f"__{k}" for k in keys})
+    fits = [same(left[k], renamed[f"__{k}"]) for k in keys]
+    return left.join(renamed, fits).drop(*[f"__{k}" for k in keys])
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:

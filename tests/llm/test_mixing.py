@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.llm.mixing import sample_copies, source_targets
+from patronage.llm.mixing import mix_documents, sample_copies, source_targets
 from tests.llm.conftest import SCHEMA, odd_rows, words
 
 
@@ -73,6 +73,52 @@ def test_long_documents_in_small_sources_are_made_up_for(spark):
         assert r["taken"] == pytest.approx(r["target"], rel=0.03)
 
 
+def test_small_sources_come_near_what_any_choice_could_reach(spark):
+    """Sources of ten documents, against every way to take each document as often as systematic sampling may."""
+    rng = random.Random(7)
+    rows, sizes = [], defaultdict(list)
+    for s in range(30):
+        for i in range(10):
+            n = rng.choice([rng.randint(20, 400), rng.randint(500, 3000)]) if i else 2800
+            sizes[s].append(n)
+            rows.append((10 * s + i, "w " * n, "en", f"s{s:02}", 1))
+    found = sample_copies(spark.createDataFrame(rows, SCHEMA)).groupBy(F.floor(F.col("doc_id") / 10).cast("int").alias("s"))
+    for r in found.agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        low = int(r["target"] / sum(sizes[r["s"]]))
+        base = low * sum(sizes[r["s"]])
+        sums = {0}
+        for n in sizes[r["s"]]:
+            sums |= {x + n for x in sums}
+        best = min(abs(base + x - r["target"]) for x in sums)
+        assert abs(r["taken"] - r["target"]) <= best + 0.05 * r["target"]
+
+
+def test_the_draw_is_systematic(spark):
+    """Documents of one size: their copies are as expected, give or take one, and none is left behind."""
+    rows = [(i, "w " * 50, "en", "ab"[i % 2], 1) for i in range(600)]
+    found = {r["doc_id"]: r for r in sample_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for source in (0, 1):
+        own = [found[i] for i in range(source, 600, 2)]
+        rate = own[0]["target"] / own[0]["source_size"]
+        assert sum(r["copies"] for r in own) == pytest.approx(len(own) * rate, abs=1)
+        assert {r["copies"] for r in own} <= {int(rate), int(rate) + 1}
+
+
+def test_the_mix_keeps_rows_as_they_are(spark, odd_documents):
+    """Null ids, repeated rows and columns named like the operator's own."""
+    copies = Counter()
+    for r in sample_copies(odd_documents).collect():
+        copies[r["doc_id"]] = max(copies[r["doc_id"]], r["copies"])
+    expected = Counter()
+    for r in odd_documents.collect():
+        expected[r] += copies[r["doc_id"]]
+    mixed = mix_documents(odd_documents)
+    assert mixed.columns == odd_documents.columns
+    assert Counter(mixed.collect()) == +expected
+    nulls = spark.createDataFrame([(None, "a b c d", "en", None, 7)] * 4, SCHEMA)
+    assert {r["doc_id"] for r in mix_documents(nulls).collect()} == {None}
+
+
 def test_empty_table_and_empty_texts(spark, no_documents):
     assert sample_copies(no_documents).count() == 0
     blank = spark.createDataFrame([(1, None, "en", None, 0), (2, " ", "en", "a", 1)], SCHEMA)
