@@ -4,7 +4,8 @@ Two ways, both exact.  Fixed phrases and short notices are looked up where their
 words stand one after the other.  Longer notices, which people reword and cut, are found by a
 set-similarity join: a block of text matches a notice when it contains at least
 ``threshold`` of the notice's different words.  Notices are wrapped anywhere, so a
-block is a line with as many of the words after it as the longest notice has.
+block is a line with as many of the words after it as the longest notice has.  Longer lines
+are cut into pieces of that length, which makes no block longer than two notices.
 
 The join does not compare every block with every notice.  Words are ordered by
 how often the corpus uses them, rarest first.  A block that reaches the threshold
@@ -117,7 +118,7 @@ def notice_matches(
     """Blocks that contain at least ``threshold`` of a notice's words: row, block, label, containment.
 
     ``blocks`` has row, block (its first line), place (that line's number among those
-    with words), own and known: the different words of the line, and of the whole
+    with words, pieces of long lines counted singly), own and known: the different words of the line, and of the whole
     block, that occur in any notice.  Other words cannot match and do not count
     towards lengths.  Where blocks overlap, a notice belongs to the last that has
     most of it, and to every line that matches without the words after it.
@@ -222,10 +223,15 @@ def find_licenses(
     def of_line(line: Column, number: Column) -> Column:
         return F.struct(number.alias("block"), F.regexp_extract_all(line, F.lit(WORD), F.lit(0)).alias("words"))
 
+    def pieces(line: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(line["words"]), F.lit(span))
+        cut = F.transform(starts, lambda at: F.struct(line["block"], F.slice(line["words"], at, span).alias("words")))
+        return F.when(F.size(line["words"]) > span, cut).otherwise(F.array(line))
+
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(text, _UPPER, _LOWER)
     lines = F.filter(F.transform(F.split(lower, "\n"), of_line), lambda line: F.size(line["words"]) > 0)
-    lines = F.when(_may_match(lower, notices, threshold), lines)
+    lines = F.when(_may_match(lower, notices, threshold), F.flatten(F.transform(lines, pieces)))
     places = phrase_places(text)
     blocks = F.filter(_blocks(F.col("lines"), vocabulary, span), lambda block: F.size(block["known"]) >= least)
     # Counts and the few blocks with enough known words: the texts are read once.

@@ -27,6 +27,7 @@ def plain(text, threshold):
     matches = set()
     lines = [(i, WORD.findall(line)) for i, line in enumerate(lowered(text).split("\n")) if WORD.search(line)]
     span = max(len(notice.split()) for notice in NOTICES.values())
+    lines = [(i, own[at : at + span]) for i, own in lines for at in range(0, len(own), span)]
     for label, notice in NOTICES.items():
         want = {*WORD.findall(lowered(notice))}
         least, shared = ceil(threshold * len(want) - 1e-9), [0]
@@ -86,6 +87,23 @@ def test_rows_are_kept(odd_documents, no_documents):
     assert find_licenses(no_documents).count() == 0
 
 
+def test_scattered_words_are_no_notice(spark):
+    """Every notice's words in one line, in random order and far apart; and whole notices at odd places in long lines."""
+    rng = random.Random(5)
+    scattered, whole = [], []
+    for notice in NOTICES.values():
+        line = words(rng, 200).split()
+        for word in rng.sample(notice.split(), len(notice.split())):
+            line.insert(rng.randrange(len(line)), word)
+        scattered.append(" ".join(line))
+        whole += [f"{words(rng, before)} {notice} {words(rng, 90)}" for before in range(1, 60, 7)]
+    docs = spark.createDataFrame([*enumerate(scattered + whole)], "doc_id long, text string")
+    rows = find_licenses(docs).orderBy("doc_id").collect()
+    assert {(r["labels"], r["notices"] is None) for r in rows[: len(scattered)]} <= {("", True), ("gpl", True)}
+    labels = [label for label in NOTICES for _ in range(1, 60, 7)]
+    assert all(label in r["labels"].split(",") and r["score"] == 1 for r, label in zip(rows[len(scattered) :], labels))
+
+
 def test_wrapped_notices_are_found(spark):
     """The usual line ends of two licence texts, one of them in a comment, and one word a line."""
     mit = (
