@@ -32,9 +32,7 @@ KNOWN_STRETCHES, KNOWN_LENGTH = 300_000, 64
 #: Rows leave a task when they hold this many pieces.
 BATCH_PIECES = 500_000
 
-_ROWS = pa.schema(
-    [("doc_id", pa.int64()), *[(name, pa.list_(pa.int32())) for name in ("ids", "starts", "ends")]]
-)
+_LISTS = ("ids", "starts", "ends")
 
 
 def default_model_file() -> str:
@@ -191,18 +189,23 @@ class _Lengths:
         return lengths
 
 
-def _encode(model):
-    def rows(doc_ids: list, columns: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _encode(model, decoded: bool):
+    def rows(doc_ids: list, columns: list[tuple[np.ndarray, ...]], decode) -> pa.RecordBatch:
         ends = np.cumsum([0, *(len(ids) for ids, _, _ in columns)]).astype(np.int32)
         lists = [
             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(column), pa.int32()))
             for column in zip(*columns)
         ]
-        return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), *lists], schema=_ROWS)
+        found = dict(zip(("doc_id", *_LISTS), [pa.array(doc_ids, pa.int64()), *lists]))
+        if decoded:
+            # One row's ids at a time become Python numbers.
+            found["decoded"] = pa.array((decode(ids.tolist()) for ids, _, _ in columns), pa.string())
+        return pa.RecordBatch.from_pydict(found)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec, processor, stretch = _plain_model(model.value)
         normalise, merge, measure = Normaliser(spec), _Merger(processor), _Lengths(processor)
+        decode = sentencepiece.SentencePieceProcessor(model_proto=model.value).decode
         for batch in batches:
             doc_ids, columns, held = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -214,29 +217,29 @@ def _encode(model):
                 columns.append((ids, origin[ends - lengths], origin[ends]))
                 held += len(ids)
                 if held >= BATCH_PIECES:
-                    yield rows(doc_ids, columns)
+                    yield rows(doc_ids, columns, decode)
                     doc_ids, columns, held = [], [], 0
             if doc_ids:
-                yield rows(doc_ids, columns)
+                yield rows(doc_ids, columns, decode)
 
     return encode
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str | None = None, decoded: bool = False) -> DataFrame:
     """Pieces of every row's text: doc_id, and per piece its id and the bytes it came from.
 
     ``ids``, ``starts`` and ``ends`` are arrays of equal length; a piece stands for the bytes from its
     start up to its end in the UTF-8 text.  Where several pieces share one source character, as
     when a rare character is spelled in bytes, the last of them has its bytes and the others have none.
+    With ``decoded``, a column of that name has the text that the ids decode to.
 
     ``docs`` has doc_id and text; other columns are not looked at.  Null and empty texts have
     no pieces, and repeated rows come out repeated.
     """
     with open(model_file or default_model_file(), "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # the vocabulary, of fixed size
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _encode(model), "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-    )
+    schema = "doc_id long, " + ", ".join(f"{name} array<int>" for name in _LISTS) + ", decoded string" * decoded
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encode(model, decoded), schema)
 
 
 def piece_decoder(spark: SparkSession, model_file: str | None = None):
@@ -266,11 +269,10 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``n_bytes`` is where the last piece ends in the text: its whole length, as nothing is left out.
     """
-    decode = piece_decoder(spark)
-    return encode_pieces(read(spark, tables_dir, "documents")).select(
+    return encode_pieces(read(spark, tables_dir, "documents"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"),
     )

@@ -68,12 +68,12 @@ def test_ids_and_spans_equal_the_library(spark, model_file):
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 25)))) for i in range(600)]
     processor = sentencepiece.SentencePieceProcessor(model_file=model_file)
     decode = piece_decoder(spark, model_file)
-    encoded = encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), model_file)
+    encoded = encode_pieces(spark.createDataFrame(rows, "doc_id long, text string"), model_file, decoded=True)
     texts = dict(rows)
     for r in encoded.withColumn("text", decode(F.col("ids"))).collect():
         text = texts[r["doc_id"]]
         assert (tuple(r["ids"]), tuple(r["starts"]), tuple(r["ends"])) == library_pieces(processor, text), repr(text)
-        assert r["text"] == processor.decode(processor.encode(text))
+        assert r["text"] == r["decoded"] == processor.decode(processor.encode(text))
 
 
 @pytest.mark.parametrize("limit", [3, 2_000_000])
