@@ -37,6 +37,9 @@ SEGMENT = 1 << 16
 #: A piece with more different runs than this is split by whole strings.
 CROWDED = 50_000
 
+#: Text that one task holds at a time; larger corpora are dealt out to more tasks.
+TASK_BYTES = 1 << 29
+
 _PIECES = LENGTH - PIECE + 1
 _PLACE = np.uint64((1 << 17) - 1)  # room for a position inside a segment
 _BASE = 0x9E3779B97F4A7C15
@@ -361,7 +364,8 @@ def _numbered(docs: DataFrame, slots: int) -> DataFrame:
 
 def _cut_texts(docs: DataFrame, carry: list[str]) -> DataFrame:
     """Texts without their repeats, beside the named columns as one struct called row."""
-    width = shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    width = max(shuffle_partitions(docs.sparkSession), size // TASK_BYTES)
     many = 4 * width  # several keys a task, so that tasks even out
     row = F.struct(*[F.col(c) for c in carry]).alias("row")
     numbered = _numbered(docs.select(row, "doc_id", "text"), many)

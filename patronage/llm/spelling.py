@@ -28,7 +28,7 @@ from patronage.llm.common import shuffle_partitions
 
 LETTERS = "A-Za-zÀ-ÿ"
 #: Different words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 200_000
 #: Words in one list; longer lists are split.
 CROWDED = 20_000
 #: Words of a list that are looked up at once, and listed words that are read at once.

@@ -57,6 +57,7 @@ def planted(seed: int) -> list[tuple]:
 def test_cuts_equal_a_search_of_all_strings(spark, monkeypatch, seed, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
     monkeypatch.setattr(repeats, "SEGMENT", [1 << 16, 700][seed % 2])
+    monkeypatch.setattr(repeats, "TASK_BYTES", [1 << 29, 4000][seed % 2])
     rows = planted(seed)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     assert found(docs) == plain_cut([r[:2] for r in rows])

@@ -74,7 +74,7 @@ def test_forms_and_roots(spark):
     assert len(rows) == len(counts) and set(rows) == plain_groups(counts)
 
 
-@pytest.mark.parametrize("held", [3, 500_000])
+@pytest.mark.parametrize("held", [3, 200_000])
 def test_word_counts(monkeypatch, spark, held):
     monkeypatch.setattr(spelling, "COUNTED_WORDS", held)
     rng = random.Random(9)
