@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Sketches have 2**14 registers: small counts are all but exact, large ones err by about 1%.
-PRECISION = 14
+#: Sketches have 2**16 registers: small counts are all but exact, large ones err by about 0.4%.
+PRECISION = 16
 
 
 def approx_distinct(col: str, precision: int = PRECISION) -> Column:
