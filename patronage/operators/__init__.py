@@ -9,9 +9,11 @@ from patronage.operators.relative import events_relative_to
 from patronage.operators.running import running_total
 from patronage.operators.shares import distinct_count, with_share
 from patronage.operators.sketches import approx_distinct
+from patronage.operators.standing import counts_below
 
 __all__ = [
     "approx_distinct",
+    "counts_below",
     "distinct_count",
     "distinct_events",
     "events_relative_to",

@@ -32,7 +32,7 @@ from patronage.sources import file_fingerprint, job_dir, read_keyed, read_stream
 from patronage.sources.schemas import TRIAL
 
 
-def _work_dir(
+def work_dir_for(
     spark: SparkSession, job: str, tables_dir: str, work_dir: str | None, *streamed: str
 ) -> str:
     """The given work folder, or one keyed by job, library version and streamed input.
@@ -106,7 +106,7 @@ def streaming_customer_spend(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Running spend per customer over purchases, priced against the fixed menu."""
-    work = _work_dir(spark, "streaming_customer_spend", tables_dir, work_dir, "purchases")
+    work = work_dir_for(spark, "streaming_customer_spend", tables_dir, work_dir, "purchases")
     purchases = read_stream(spark, tables_dir, "purchases")
     menu = read_table(spark, tables_dir, "menu").select("product_id", "price")
     state = purchases.join(menu, "product_id").groupBy("customer_id").agg(
@@ -119,7 +119,7 @@ def streaming_hourly_order_volume(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Pizzas ordered per hour of day, counted from order lines read as a stream."""
-    work = _work_dir(spark, "streaming_hourly_order_volume", tables_dir, work_dir, "customer_orders")
+    work = work_dir_for(spark, "streaming_hourly_order_volume", tables_dir, work_dir, "customer_orders")
     lines = read_stream(spark, tables_dir, "customer_orders")
     state = lines.groupBy(F.hour("order_time").alias("hour_of_the_day")).agg(
         F.count("*").alias("number_of_pizzas_ordered")
@@ -138,7 +138,7 @@ def streaming_daily_orders(
     Every line adds to its day's lines, and the first line of an order on a day
     adds to that day's orders.  Seen orders stay in the de-duplication state.
     """
-    work = _work_dir(spark, "streaming_daily_orders", tables_dir, work_dir, "customer_orders")
+    work = work_dir_for(spark, "streaming_daily_orders", tables_dir, work_dir, "customer_orders")
     lines = read_stream(spark, tables_dir, "customer_orders").select(
         F.to_date("order_time").alias("order_date"), "order_id"
     )
@@ -159,7 +159,7 @@ def streaming_runner_success(
     Seen order ids stay in the de-duplication state, so a copy arriving much
     later is recognised.
     """
-    work = _work_dir(spark, "streaming_runner_success", tables_dir, work_dir, "runner_orders")
+    work = work_dir_for(spark, "streaming_runner_success", tables_dir, work_dir, "runner_orders")
     rows = read_stream(spark, tables_dir, "runner_orders")
     state = (
         rows.dropDuplicates(["order_id"])
@@ -188,7 +188,7 @@ def streaming_plan_state(
     The state keeps the maximum (start_date, plan_id) per subscriber, so a
     late row older than the state never replaces it and copies change nothing.
     """
-    work = _work_dir(spark, "streaming_plan_state", tables_dir, work_dir, "subscriptions")
+    work = work_dir_for(spark, "streaming_plan_state", tables_dir, work_dir, "subscriptions")
     changes = read_stream(spark, tables_dir, "subscriptions")
     state = (
         changes.groupBy("customer_id")
@@ -208,7 +208,7 @@ def streaming_order_status(
     Both streams feed one state per order, so it does not matter which side arrives
     first, how late, or whether it arrives at all.  Copies of a runner row leave the state as it is.
     """
-    work = _work_dir(
+    work = work_dir_for(
         spark, "streaming_order_status", tables_dir, work_dir, "customer_orders", "runner_orders"
     )
     lines = read_stream(spark, tables_dir, "customer_orders").select(
@@ -243,7 +243,7 @@ def streaming_corrected_subscriptions(
     message without a plan withdraws the change.  ``late`` tells a change first reported after its
     start date, ``corrected`` one with messages of different times.
     """
-    work = _work_dir(
+    work = work_dir_for(
         spark, "streaming_corrected_subscriptions", tables_dir, work_dir, "plan_change_log"
     )
     messages = read_stream(spark, tables_dir, "plan_change_log")
@@ -268,7 +268,7 @@ def streaming_trial_starts_by_month(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Distinct trial rows per start month; a repeated row counts once however late."""
-    work = _work_dir(spark, "streaming_trial_starts_by_month", tables_dir, work_dir, "subscriptions")
+    work = work_dir_for(spark, "streaming_trial_starts_by_month", tables_dir, work_dir, "subscriptions")
     changes = read_stream(spark, tables_dir, "subscriptions")
     state = (
         changes.where(F.col("plan_id") == TRIAL)
