@@ -9,7 +9,7 @@ from patronage.functions import money
 from patronage.functions.numeric import int_div
 from patronage.operators import counts_below
 from patronage.plans.loyalty.analyses import WALK_IN
-from patronage.sources import read_tables
+from patronage.sources import read_tables, shared_dir
 
 SCORES = {"last_visit": "recency_score", "visits": "frequency_score", "spent": "spend_score"}
 
@@ -43,4 +43,5 @@ def customer_rfm_scores(purchases: DataFrame, menu: DataFrame, levels: int = 5)
 
 
 def run_customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)  # a local session gets a folder for checkpoints
     return customer_rfm_scores(*read_tables(spark, tables_dir, ["purchases", "menu"]))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions import as_date
-from patronage.sources import read_tables
+from patronage.sources import read_tables, shared_dir
 
 FORECAST_AS_OF = "2020-12-31"
 FORECAST_DAYS = 90
@@ -65,4 +65,5 @@ def order_demand_forecast(
 
 
 def run_order_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)  # a local session gets a folder for checkpoints
     return order_demand_forecast(*read_tables(spark, tables_dir, ["customer_orders"]))

@@ -23,6 +23,9 @@ from patronage.streaming.jobs import work_dir_for
 LIMIT_MINUTES = 60
 ALLOWANCE_MINUTES = 60
 
+#: Orders are watched in this many lanes, each with one state.  A running stream has to keep the number.
+LANES = 1024
+
 _MINUTE = 60_000_000  # microseconds
 _REPORT = "order_id bigint, runner_id bigint, picked_up_at timestamp_ntz"
 
@@ -42,26 +45,32 @@ def _wall_clock(micros: Column) -> Column:
 
 
 def _watch(limit: int, allowance: int):
-    """Pickups of one order that were not ended in time, once that is certain (all in microseconds)."""
+    """Pickups that were not ended in time, once that is certain, among the orders of one lane (microseconds)."""
 
     def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pickups, ends = json.loads(state.get[0]) if state.exists else ([], [])
+        orders = {order: (pickups, ends) for order, pickups, ends in json.loads(state.get[0])} if state.exists else {}
         for frame in frames:
-            for picked, runner, at in zip(frame["picked"].tolist(), frame["runner_id"].tolist(), frame["at"].tolist()):
+            for order, picked, runner, at in zip(*(frame[c].tolist() for c in ("order_id", "picked", "runner_id", "at"))):
+                pickups, ends = orders.setdefault(order, ([], []))
                 if not picked:
                     ends.append(at)
                 elif [runner, at] not in pickups:
                     pickups.append([runner, at])
         now = state.getCurrentWatermarkMs() * 1000
-        certain = [p for p in pickups if p[1] + limit + allowance < now]
-        overdue = [(key[0], runner, at) for runner, at in certain if not any(at <= end <= at + limit for end in ends)]
-        pickups = [p for p in pickups if p not in certain]
-        # The pickup that an end belongs to may arrive after it, by the allowance at most.
-        ends = sorted({end for end in ends if end + allowance >= now or any(at <= end <= at + limit for _, at in pickups)})
-        if pickups or ends:
-            state.update((json.dumps([pickups, ends]),))
-            wake = min([at + limit + allowance for _, at in pickups] + [end + allowance for end in ends])
-            state.setTimeoutTimestamp(max(wake, now) // 1000 + 1)
+        overdue, held, wake = [], [], []
+        for order, (pickups, ends) in orders.items():
+            open_pickups = [p for p in pickups if p[1] + limit + allowance >= now]
+            for runner, at in pickups:
+                if at + limit + allowance < now and not any(at <= end <= at + limit for end in ends):
+                    overdue.append((order, runner, at))
+            # The pickup that an end belongs to may arrive after it, by the allowance at most.
+            ends = [e for e in {*ends} if e + allowance >= now or any(at <= e <= at + limit for _, at in open_pickups)]
+            if open_pickups or ends:
+                held.append((order, open_pickups, ends))
+                wake += [at + limit + allowance for _, at in open_pickups] + [e + allowance for e in ends]
+        if held:
+            state.update((json.dumps(held),))
+            state.setTimeoutTimestamp(max(min(wake), now) // 1000 + 1)
         elif state.exists:
             state.remove()
         if overdue:
@@ -105,7 +114,8 @@ def streaming_overdue_deliveries(
         .withWatermark("arrived", "1 millisecond")
         .where(counts)
         .select("order_id", "runner_id", (F.col("status") == "picked_up").alias("picked"), "at", "arrived")
-        .groupBy("order_id")
+        .withColumn("lane", F.pmod(F.xxhash64("order_id"), F.lit(LANES)))
+        .groupBy("lane")
         .applyInPandasWithState(
             _watch(limit, allowance),
             "order_id bigint, runner_id bigint, at bigint",
