@@ -62,3 +62,21 @@ def test_every_row_has_a_fingerprint(odd_documents, no_documents):
     assert with_fingerprints(no_documents, {"fp": "text"}).count() == 0
     nulls = odd_documents.sparkSession.createDataFrame([(None, "00")], "x string, y string")
     assert nulls.select(containment(F.col("x"), F.col("y"))).first()[0] is None
+
+
+def test_likeness_equals_exact_containment(spark):
+    """All pairs of made-up texts of 30 to 8,000 words that share passages, against their whole shingle sets."""
+    rng = random.Random(12)
+    passages = [words(rng, n) for n in (25, 150, 400, 900, 2500)]
+    texts = [" ".join(rng.sample([*passages, words(rng, rng.choice([30, 300, 3000]))], rng.randint(1, 4))) for _ in range(24)]
+    rows = [(i, j, a, b) for i, a in enumerate(texts) for j, b in enumerate(texts) if i < j]
+    table = spark.createDataFrame(rows, "i int, j int, a string, b string").repartition(8)
+    marked = with_fingerprints(table, {"x": "a", "y": "b"}).select("i", "j", containment(F.col("x"), F.col("y")).alias("near"))
+    sets = [shingles(t) for t in texts]
+    errors = []
+    for r in marked.collect():
+        a, b = sets[r["i"]], sets[r["j"]]
+        exact, kept = len(a & b) / min(len(a), len(b)), max(16, FRACTION * min(len(a), len(b)))
+        # A share estimated from so many hashes errs by its standard deviation.
+        errors.append(abs(r["near"] - exact) / max((exact * (1 - exact) / kept) ** 0.5, 1 / kept))
+    assert max(errors) < 4.5 and sum(errors) / len(errors) < 1
