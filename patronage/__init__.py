@@ -15,4 +15,4 @@ Subpackages:
 * ``streaming``  -- the same metrics kept current from tables read as streams.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
