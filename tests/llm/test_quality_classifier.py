@@ -7,7 +7,13 @@ import zlib
 import numpy as np
 import pytest
 
-from patronage.llm.quality_classifier import document_scores, fit_pairs, score_quality
+from patronage.llm.quality_classifier import (
+    document_scores,
+    fit_pairs,
+    nth_smallest,
+    score_quality,
+    text_measures,
+)
 from tests.conftest import tables_dir
 from tests.llm.conftest import words
 
@@ -58,3 +64,35 @@ def test_weights_equal_a_fit_to_every_pair():
         lose = 1 / (1 + np.exp(pairs @ weights))
         weights += 0.5 * ((pairs * lose[:, None]).mean(0) - 1e-3 * weights)
     assert fit_pairs(x, good, pairs=400_000).weights == pytest.approx(weights, abs=0.03)
+
+
+def test_every_labelled_document_counts(spark):
+    """Scores of a table against a fit to a list of all pairs of its labelled documents."""
+    rng = random.Random(8)
+    texts = {i: words(rng, rng.randint(20, 60)) + " # %" * rng.randint(0, 12) for i in range(240)}
+    quality = {i: int(t.count("#") + rng.randint(-6, 6) < 6) for i, t in texts.items()}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(5)
+    found = score_quality(docs, spark.createDataFrame([*quality.items()], "doc_id long, quality int")).collect()
+
+    learned = [i for i in texts if zlib.crc32(str(i).encode()) % 3 != 1]
+    x, good = np.array([text_measures(texts[i]) for i in learned]), np.array([quality[i] == 1 for i in learned])
+    mean, spread = x.mean(0), np.where(x.std(0) > 1e-9, x.std(0), 1)
+    scaled = (x - mean) / spread
+    pairs = (scaled[good][:, None] - scaled[~good][None]).reshape(-1, x.shape[1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        lose = 1 / (1 + np.exp(pairs @ weights))
+        curve = (pairs * (lose * (1 - lose))[:, None]).T @ pairs / len(pairs) + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(curve, pairs.T @ lose / len(pairs) - 1e-3 * weights)
+    cut = np.quantile(scaled @ weights, 1 - good.mean())
+    for row in found:
+        strength = (np.array(text_measures(texts[row["doc_id"]])) - mean) / spread @ weights
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(cut - strength)), abs=0.003)
+
+
+def test_nth_smallest_value(spark):
+    rng = random.Random(4)
+    values = [rng.gauss(0, 1) for _ in range(300)] + [0.25] * 50 + [1e6, 1e6 + 1e-9]
+    table = spark.createDataFrame([(v,) for v in values], "value double")
+    for n in (0, 150, 200, 349, 350, 351):
+        assert nth_smallest(table, n) == sorted(values)[n]
