@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def events_relative_to(
     events: DataFrame,
-    anchors: DataFrame,
+    anchors: DataFrame | None,
     key: str,
     time: str,
     anchor_time: str,
@@ -20,7 +20,8 @@ def events_relative_to(
     ``direction`` is ``'after'`` (time >= anchor, or > when not inclusive) or
     ``'before'`` (time <= anchor, or <).  Null times drop out.  The join keeps
     the equality on ``key`` so it stays a hash or sort-merge join; the
-    inequality is a residual condition.
+    inequality is a residual condition.  Without ``anchors``, the events carry
+    ``anchor_time`` themselves (null: not anchored) and nothing is joined.
     """
     t, a = F.col(time), F.col(anchor_time)
     if direction == "after":
@@ -29,4 +30,6 @@ def events_relative_to(
         cond = t <= a if inclusive else t < a
     else:
         raise ValueError(f"direction must be 'after' or 'before', not {direction!r}")
-    return events.join(anchors.select(key, anchor_time), key).where(cond)
+    if anchors is not None:
+        events = events.join(anchors.select(key, anchor_time), key)
+    return events.where(cond)

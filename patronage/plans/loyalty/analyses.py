@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import money, month_range, month_start
@@ -114,8 +114,8 @@ def customer_days(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS
     """One row per customer and purchase day, which most analyses here can be computed from.
 
     ``items``, ``spent``, ``bonus_spent`` and ``first_name`` (the smallest item name)
-    cover products on the menu; a day with none has 0 items.  Rows without a date
-    form a day of their own.
+    cover products on the menu; a day with none has 0 items.  ``purchases`` counts all.
+    Rows without a date form a day of their own.
     """
     is_bonus = F.col("product_name") == F.lit(bonus_item)
     return (
@@ -126,10 +126,34 @@ def customer_days(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS
             F.sum("price").alias("spent"),
             F.sum(F.when(is_bonus, F.col("price"))).alias("bonus_spent"),
             F.min("product_name").alias("first_name"),
+            F.count("*").alias("purchases"),
         )
     )
 
 
+def member_days(days: DataFrame, members: DataFrame) -> DataFrame:
+    """Days of customers with the customer's ``join_date`` and, from then on, the day's ``ranking``.
+
+    ``days`` has one row per customer and day with its number of ``purchases``.  The rank
+    of a day is one plus the member's purchases on earlier days.  All days of a customer end up
+    in one partition, so once written they are summed per customer where they lie.
+    """
+    joined = F.col("order_date") >= F.col("join_date")
+    ranking = _rank_of_day(F.when(joined, F.col("purchases")))
+    return (
+        days.repartition("customer_id")
+        .join(members.select("customer_id", "join_date"), "customer_id", "left")
+        .withColumn("ranking", F.when(joined, ranking))
+    )
+
+
+def _rank_of_day(purchases: Column) -> Column:
+    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return (F.coalesce(F.sum(purchases).over(earlier), F.lit(0)) + 1).cast("int")
+
+
 def spend_of_days(days: DataFrame) -> DataFrame:
     """:func:`customer_spend` from :func:`customer_days`."""
     totals = days.where("items > 0").groupBy("customer_id").agg(money(F.sum("spent")).alias("total_spent"))
@@ -169,8 +193,10 @@ def first_item_after_joining(
     return first_after_joining_of_days(customer_days(purchases, menu), members, inclusive)
 
 
-def first_after_joining_of_days(days: DataFrame, members: DataFrame, inclusive: bool = True) -> DataFrame:
-    """:func:`first_item_after_joining` from :func:`customer_days`."""
+def first_after_joining_of_days(
+    days: DataFrame, members: DataFrame | None = None, inclusive: bool = True
+) -> DataFrame:
+    """:func:`first_item_after_joining` from :func:`customer_days`, or :func:`member_days` alone."""
     days = events_relative_to(
         days.where("items > 0"),
         members,
@@ -195,8 +221,10 @@ def last_item_before_joining(
     return last_before_joining_of_days(customer_days(purchases, menu), members, inclusive)
 
 
-def last_before_joining_of_days(days: DataFrame, members: DataFrame, inclusive: bool = True) -> DataFrame:
-    """:func:`last_item_before_joining` from :func:`customer_days`."""
+def last_before_joining_of_days(
+    days: DataFrame, members: DataFrame | None = None, inclusive: bool = True
+) -> DataFrame:
+    """:func:`last_item_before_joining` from :func:`customer_days`, or :func:`member_days` alone."""
     days = events_relative_to(
         days.where("items > 0"),
         members,
@@ -221,8 +249,10 @@ def spend_before_joining(
     return spend_before_joining_of_days(customer_days(purchases, menu), members, inclusive)
 
 
-def spend_before_joining_of_days(days: DataFrame, members: DataFrame, inclusive: bool = True) -> DataFrame:
-    """:func:`spend_before_joining` from :func:`customer_days`."""
+def spend_before_joining_of_days(
+    days: DataFrame, members: DataFrame | None = None, inclusive: bool = True
+) -> DataFrame:
+    """:func:`spend_before_joining` from :func:`customer_days`, or :func:`member_days` alone."""
     before = events_relative_to(
         days.where("items > 0"), members, "customer_id", "order_date", "join_date", "before", inclusive
     )
@@ -271,21 +301,23 @@ def promo_points(
 
 def promo_points_of_days(
     days: DataFrame,
-    members: DataFrame,
+    members: DataFrame | None = None,
     month: str | dt.date = PROMO_MONTH,
     promo_days: int = PROMO_DAYS,
     rate: int = POINTS_RATE,
     multiplier: int = POINTS_MULTIPLIER,
 ) -> DataFrame:
-    """:func:`promo_points` from :func:`customer_days`."""
+    """:func:`promo_points` from :func:`customer_days`, or :func:`member_days` alone."""
     lo, hi = month_range(month)
     in_promo = (F.col("order_date") >= F.col("join_date")) & (
         F.col("order_date") <= F.date_add(F.col("join_date"), promo_days - 1)
     )
     doubled = F.when(in_promo, F.col("spent")).otherwise(F.coalesce("bonus_spent", F.lit(0)))
+    days = days.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi)) & (F.col("items") > 0))
+    if members is not None:
+        days = days.join(members.select("customer_id", "join_date"), "customer_id")
     return (
-        days.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi)) & (F.col("items") > 0))
-        .join(members.select("customer_id", "join_date"), "customer_id")
+        days.where(F.col("join_date").isNotNull())
         .groupBy("customer_id")
         .agg(money(F.sum((F.col("spent") + doubled * (multiplier - 1)) * rate)).alias("points"))
         .orderBy(F.desc("points"))
@@ -311,7 +343,16 @@ def _flag_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame)
 
 def purchases_with_membership(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase with its menu name and price, flagged 'Y' from the join day on."""
-    return _flag_membership(purchases, menu, members).orderBy(
+    return _by_customer(_flag_membership(purchases, menu, members))
+
+
+def membership_of_ranking(ranked: DataFrame) -> DataFrame:
+    """:func:`purchases_with_membership` from :func:`member_purchase_ranking`."""
+    return _by_customer(ranked.drop("ranking"))
+
+
+def _by_customer(flagged: DataFrame) -> DataFrame:
+    return flagged.orderBy(
         F.asc_nulls_last("customer_id"),
         F.asc_nulls_last("order_date"),
         F.desc_nulls_last("price"),
@@ -331,14 +372,13 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: Data
         .join(members.select("customer_id", "join_date"), "customer_id")
         .where(F.col("order_date") >= F.col("join_date"))
     )
-    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = days.select(
-        "customer_id",
-        "order_date",
-        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1).cast("int").alias("ranking"),
-    )
+    days = days.select("customer_id", "order_date", _rank_of_day(F.col("n")).alias("ranking"))
+    return ranking_of_days(days, purchases, menu)
+
+
+def ranking_of_days(days: DataFrame, purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """:func:`member_purchase_ranking` from :func:`member_days`."""
+    ranks = days.where(F.col("ranking").isNotNull()).select("customer_id", "order_date", "ranking")
     return (
         purchases.join(ranks, ["customer_id", "order_date"], "left")
         .join(menu.select("product_id", "product_name", "price"), "product_id", "left")

@@ -28,23 +28,26 @@ def loyalty_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     out = _out(spark, "loyalty_report", tables_dir, output_dir)
     purchases, menu, members = read_tables(spark, tables_dir, ["purchases", "menu", "members"])
-    # Eight of the analyses need no more than a row per customer and day.
-    days = spark.read.parquet(write_table(a.customer_days(purchases, menu), os.path.join(out, "_shared", "days")))
+    # Eight of the analyses need no more than a row per customer and day, and the ranks come from it.
+    days = a.member_days(a.customer_days(purchases, menu), members)
+    days = spark.read.parquet(write_table(days, os.path.join(out, "_shared", "days")))
+    # The ranked purchases hold all that the flagged ones show, so they are joined once.
+    ranking = write_results(spark, [("member_purchase_ranking", a.ranking_of_days(days, purchases, menu))], out)
+    ranked = spark.read.parquet(os.path.join(out, "member_purchase_ranking"))
     results = [
         ("customer_spend", a.spend_of_days(days)),
         ("customer_visit_days", a.visits_of_days(days)),
         ("first_item", a.first_item_of_days(days)),
         ("top_item_by_customer", a.top_item_by_customer(purchases, menu)),
         ("favorite_item", a.favorite_item(purchases, menu)),
-        ("first_item_after_joining", a.first_after_joining_of_days(days, members)),
-        ("last_item_before_joining", a.last_before_joining_of_days(days, members)),
-        ("spend_before_joining", a.spend_before_joining_of_days(days, members)),
+        ("first_item_after_joining", a.first_after_joining_of_days(days)),
+        ("last_item_before_joining", a.last_before_joining_of_days(days)),
+        ("spend_before_joining", a.spend_before_joining_of_days(days)),
         ("loyalty_points", a.points_of_days(days)),
-        ("promo_points", a.promo_points_of_days(days, members)),
-        ("purchases_with_membership", a.purchases_with_membership(purchases, menu, members)),
-        ("member_purchase_ranking", a.member_purchase_ranking(purchases, menu, members)),
+        ("promo_points", a.promo_points_of_days(days)),
+        ("purchases_with_membership", a.membership_of_ranking(ranked)),
     ]
-    return write_results(spark, results, out)
+    return write_results(spark, results, out).unionByName(ranking)
 
 
 def purchase_intake(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -62,3 +62,22 @@ def test_scans_read_only_needed_columns(spark):
 
     text = plan_text(analyses.run_volume_by_hour(spark, tables_dir("sf0.001")))
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in text
+
+
+def test_days_with_join_dates_need_no_join(spark, tmp_path):
+    """Written once with each customer's join date, the days answer every question about members alone."""
+    from patronage.plans.loyalty import analyses as a
+    from patronage.sources import read_tables
+
+    purchases, menu, members = read_tables(spark, tables_dir("sf0.001"), ["purchases", "menu", "members"])
+    days = a.customer_days(purchases, menu)
+    a.member_days(days, members).write.parquet(str(tmp_path / "days"))
+    stored = spark.read.parquet(str(tmp_path / "days"))
+    for analysis in (
+        a.first_after_joining_of_days,
+        a.last_before_joining_of_days,
+        a.spend_before_joining_of_days,
+        a.promo_points_of_days,
+    ):
+        assert "Join" not in plan_text(analysis(stored))
+        assert sorted(analysis(stored).collect()) == sorted(analysis(days, members).collect())
