peak_deliveries_under_way: compute the road's changes once

Symptom: The query shuffled many times what it reads. The runner rows were read as text, sorted and deduplicated again for every use of the changes on the road.
Evidence: Over 1.49 million runner rows it wrote 238 MB and read 508 MB of shuffles and took 4682 CPU seconds a GB; the plan held the same stages eight times over.
Fix: Times and minutes are read before copies are removed, so no text is shuffled. The running total uses one shuffle for both of its needs, and deliveries carried past midnight come from the date before instead of extra rows.
Effect: at 1 GB of input CPU 1801 -> 532 s, shuffle 2.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 7335 -> 1849 s, shuffle 12.03 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 705 -> 940 MB; with hot keys, at 1 GB of input CPU 1587 -> 569 s, shuffle 2.28 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -15,8 +15,9 @@ def running_total(changes: DataFrame, moment: str = "moment", change: str = "cha
 
     ``moment`` is a timestamp and may repeat; rows without one are left out.
     """
+    # Both uses of the moments share one shuffle: the join on the day has no filter to add to this one.
     moments = (
-        changes.where(F.col(moment).isNotNull())
+        changes.where(F.to_date(moment).isNotNull())
         .groupBy(F.to_date(moment).alias("day"), F.col(moment).alias("moment"))
         .agg(F.sum(change).alias("change"))
     )

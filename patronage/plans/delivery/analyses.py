@@ -274,9 +274,12 @@ def road_changes(runner_orders: DataFrame) -> DataFrame:
     """
     mins = F.col("mins")
     whole_days = F.make_dt_interval((mins / 1440).cast("int"), F.lit(0), (mins % 1440).cast("int"))
+    # Read as numbers first, so that no text is shuffled or sorted to find the copies.
+    typed = runner_orders.select(
+        "order_id", parse_pickup("pickup_time").alias("began"), parse_minutes("duration").alias("mins")
+    )
     return (
-        runner_rows_once(runner_orders)
-        .select(parse_pickup("pickup_time").alias("began"), parse_minutes("duration").alias("mins"))
+        runner_rows_once(typed)
         .where("began is not null and mins > 0")
         .withColumn("ended", F.when(mins <= LONGEST_MINUTES, F.col("began") + whole_days))
         .select(
@@ -297,27 +300,34 @@ def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
     Dates on which nothing changes have the deliveries of the date before all day long.  They
     are filled in once per gap, not per delivery, up to the end of the year 9999.
     """
-    changes = road_changes(runner_orders)
-    midnight = F.to_date("moment").cast("timestamp_ntz").alias("moment")
-    midnights = changes.select(midnight, F.lit(0).alias("change")).distinct()
+    by_day = Window.orderBy("day")
     dates = (
-        running_total(changes.union(midnights))
+        running_total(road_changes(runner_orders))
         .groupBy("day")
         .agg(
             F.max("total").alias("peak"),
             F.min_by("moment", F.struct(-F.col("total"), "moment")).alias("peak_at"),
             F.max_by("total", "moment").alias("left"),
+            F.min("moment").alias("first"),
         )
-        .withColumn("next", F.coalesce(F.lead("day").over(Window.orderBy("day")), F.lit(dt.date.max)))
-    )
-    quiet = dates.where((F.col("left") > 0) & (F.datediff("next", "day") > 1)).select(
-        F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"), F.col("left").alias("peak")
+        .withColumn("before", F.lag("left").over(by_day))
+        .withColumn("next", F.coalesce(F.lead("day").over(by_day), F.lit(dt.date.max)))
     )
+    # Until the first change of a date, the deliveries of the date before are still on the road.
+    midnight = F.col("day").cast("timestamp_ntz")
+    from_midnight = (F.col("first") > midnight) & (F.col("before") >= F.col("peak"))
+    last = F.when(F.col("left") > 0, F.greatest("day", F.date_sub("next", 1))).otherwise(F.col("day"))
+    quiet = F.col("delivery_date") > F.col("day")
     return (
-        dates.where("peak > 0")
-        .select("day", "peak", "peak_at")
-        .union(quiet.select("day", "peak", F.col("day").cast("timestamp_ntz")))
-        .withColumnRenamed("day", "delivery_date")
+        dates.withColumn("peak_at", F.when(from_midnight, midnight).otherwise(F.col("peak_at")))
+        .withColumn("peak", F.when(from_midnight, F.col("before")).otherwise(F.col("peak")))
+        .withColumn("delivery_date", F.explode(F.sequence("day", last)))
+        .select(
+            "delivery_date",
+            F.when(quiet, F.col("left")).otherwise(F.col("peak")).alias("peak"),
+            F.when(quiet, F.col("delivery_date").cast("timestamp_ntz")).otherwise(F.col("peak_at")).alias("peak_at"),
+        )
+        .where("peak > 0")
     )
 
 

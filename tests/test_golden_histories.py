@@ -173,6 +173,25 @@ def test_road_load_with_deliveries_of_any_length(spark):
     assert dlv.peak_deliveries_under_way(long).where("peak = 1").count() > 2_000_000
 
 
+def test_peaks_at_midnight_and_on_quiet_dates(spark):
+    runs = [
+        (1, "2021-03-01 22:00:00", "180"), (2, "2021-03-01 23:00:00", "60 minutes"),  # one ends at midnight sharp
+        (3, "2021-03-02 12:00:00", "30"),  # no more at once than at midnight
+        (4, "2021-03-03 09:00:00", "4320"), (5, "2021-03-03 09:00:00", "4320"), (6, "2021-03-06 10:00:00", "5"),
+        (7, None, None), (8, "null", "null"), (9, "2021-03-05 10:00:00", None), (10, None, "10"), (11, "soon", "x"),
+    ]
+    table = spark.createDataFrame(runs + runs[:4], "order_id long, pickup_time string, duration string")
+    assert rows(dlv.peak_deliveries_under_way(table)) == [
+        (day("2021-03-01"), 2, time("2021-03-01 23:00:00")),
+        (day("2021-03-02"), 1, time("2021-03-02 00:00:00")),
+        (day("2021-03-03"), 2, time("2021-03-03 09:00:00")),
+        (day("2021-03-04"), 2, time("2021-03-04 00:00:00")),
+        (day("2021-03-05"), 2, time("2021-03-05 00:00:00")),
+        (day("2021-03-06"), 2, time("2021-03-06 00:00:00")),
+    ]
+    assert rows(dlv.peak_deliveries_under_way(table.limit(0))) == []
+
+
 def test_running_total_over_days(spark):
     rng = random.Random(2)
     changes = [(time("2021-01-01") + dt.timedelta(hours=rng.randrange(400)), rng.randrange(-3, 4)) for _ in range(300)]

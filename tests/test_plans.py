@@ -81,3 +81,17 @@ def test_days_with_join_dates_need_no_join(spark, tmp_path):
     ):
         assert "Join" not in plan_text(analysis(stored))
         assert sorted(analysis(stored).collect()) == sorted(analysis(days, members).collect())
+
+
+def test_running_totals_read_the_deliveries_once(spark):
+    """What a running total needs twice is shuffled once; the deliveries aren't read or counted again."""
+    from patronage.plans.delivery import analyses
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan names reused shuffles before it runs
+    try:
+        text = plan_text(analyses.run_peak_deliveries_under_way(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert text.count("FileScan") == 1
+    assert "ReusedExchange" in text
