@@ -44,6 +44,24 @@ def priced(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return purchases.join(menu.select("product_id", "product_name", "price"), "product_id")
 
 
+def _menu_places(menu: DataFrame) -> DataFrame:
+    """The menu with the ``place`` of each name in the alphabet (null: no name).
+
+    Places sort and group purchases like the names do, but Spark hashes and shuffles numbers
+    where it would sort and shuffle text.
+    """
+    place = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("product_name")))
+    return menu.select(
+        "product_id", "product_name", "price", F.when(F.col("product_name").isNotNull(), place).alias("place")
+    )
+
+
+def _with_names(rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the name that stands for their ``place``, instead of it."""
+    names = places.groupBy("place").agg(F.min("product_name").alias(name))
+    return rows.join(names, "place", "left").drop("place")
+
+
 def _points_factor(bonus_item: str, rate: int, multiplier: int):
     return F.when(F.col("product_name") == F.lit(bonus_item), F.lit(rate * multiplier)).otherwise(
         F.lit(rate)
@@ -99,15 +117,17 @@ def top_item_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favorite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought item name; ties to the smallest name."""
-    counts = priced(purchases, menu).groupBy("customer_id", "product_name").agg(
-        F.count("*").alias("n")
-    )
-    return first_per_key(
+    places = _menu_places(menu)
+    # Places stand in for the names until each customer has one row left.
+    rows = priced(purchases, places.withColumn("product_name", F.col("place")))
+    counts = rows.groupBy("customer_id", "product_name").agg(F.count("*").alias("n"))
+    favorites = first_per_key(
         counts,
         ["customer_id"],
         [-F.col("n"), F.col("product_name")],
-        {"product_name": "product_name", "times_purchased": "n"},
+        {"place": "product_name", "times_purchased": "n"},
     )
+    return _with_names(favorites, places, "product_name").select("customer_id", "product_name", "times_purchased")
 
 
 def customer_days(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS_ITEM) -> DataFrame:
@@ -117,18 +137,21 @@ def customer_days(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS
     cover products on the menu; a day with none has 0 items.  ``purchases`` counts all.
     Rows without a date form a day of their own.
     """
+    places = _menu_places(menu)
     is_bonus = F.col("product_name") == F.lit(bonus_item)
-    return (
-        purchases.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
+    bonus_price = F.when(is_bonus, F.col("price")).alias("bonus_price")
+    days = (
+        purchases.join(places.select("*", bonus_price), "product_id", "left")
         .groupBy("customer_id", "order_date")
         .agg(
             F.count("product_name").alias("items"),
             F.sum("price").alias("spent"),
-            F.sum(F.when(is_bonus, F.col("price"))).alias("bonus_spent"),
-            F.min("product_name").alias("first_name"),
+            F.sum("bonus_price").alias("bonus_spent"),
+            F.min("place").alias("place"),
             F.count("*").alias("purchases"),
         )
     )
+    return _with_names(days, places, "first_name")
 
 
 def member_days(days: DataFrame, members: DataFrame) -> DataFrame:

@@ -146,6 +146,29 @@ def test_purchases_with_membership_is_sorted(tables):
     assert out == sorted(out)
 
 
+def test_item_names_may_be_missing_or_shared(spark):
+    """Products without a name count as none, and products of one name count together."""
+    menu = spark.createDataFrame(
+        [(1, "tea", Decimal("2")), (2, "tea", Decimal("3")), (3, None, Decimal("5")), (4, "Tea", None), (5, "été", Decimal("1"))], MENU
+    )
+    bought = [("a", 1), ("a", 2), ("a", 3), ("b", 3), ("b", 3), ("b", 5), ("c", 5), ("c", 4), ("d", 9), (None, 5), ("e", 3), ("e", 1)]
+    first = d("2021-01-05")
+    sales = spark.createDataFrame([(c, first, p) for c, p in bought] + [("a", None, 5)], PURCHASES)
+    favorites = {r[0]: (r[1], r[2]) for r in a.favorite_item(sales, menu).collect()}
+    assert favorites == {"a": ("tea", 2), "b": (None, 2), "c": ("Tea", 1), None: ("été", 1), "e": (None, 1)}
+    days = {(r["customer_id"], r["order_date"]): r for r in a.customer_days(sales, menu, "tea").collect()}
+    found = {k: (r["items"], r["spent"], r["bonus_spent"], r["first_name"], r["purchases"]) for k, r in days.items()}
+    assert found == {
+        ("a", first): (2, Decimal(10), Decimal(5), "tea", 3),
+        ("a", None): (1, Decimal(1), None, "été", 1),
+        ("b", first): (1, Decimal(11), None, "été", 3),
+        ("c", first): (2, Decimal(1), None, "Tea", 2),
+        ("d", first): (0, None, None, None, 1),
+        ("e", first): (1, Decimal(7), Decimal(2), "tea", 2),
+        (None, first): (1, Decimal(1), None, "été", 1),
+    }
+
+
 def test_member_purchase_ranking_has_gaps_after_ties(tables):
     sales, menu, members = tables
     out = a.member_purchase_ranking(sales, menu, members).collect()

@@ -83,6 +83,16 @@ def test_days_with_join_dates_need_no_join(spark, tmp_path):
         assert sorted(analysis(stored).collect()) == sorted(analysis(days, members).collect())
 
 
+def test_days_are_summed_up_without_sorting_purchases(spark):
+    """The first item name of a day is found as a number, which Spark sums up by hash; text it would sort."""
+    from patronage.plans.loyalty import analyses
+    from patronage.sources import read_tables
+
+    days = analyses.customer_days(*read_tables(spark, tables_dir("sf0.001"), ["purchases", "menu"]))
+    text = plan_text(days)
+    assert "SortAggregate" not in text[: text.index("purchases.parquet")]
+
+
 def test_running_totals_read_the_deliveries_once(spark):
     """What a running total needs twice is shuffled once; the deliveries aren't read or counted again."""
     from patronage.plans.delivery import analyses
